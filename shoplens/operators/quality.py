@@ -17,6 +17,7 @@ from shoplens.functions import (
     event_date,
     is_type,
     money_ratio,
+    money_sum,
     pct,
     price_status,
     round_ratio,
@@ -253,3 +254,83 @@ def shared_session_audit(raw: DataFrame) -> DataFrame:
             "last_time",
         )
     )
+
+
+EVENT_TYPES = ("view", "cart", "remove_from_cart", "purchase")
+"""The event types the shop's client emits."""
+
+RULES = ("null_session", "nonpositive_price", "null_price", "unknown_event_type", "loaded_before_event",
+         "duplicate_row")
+"""Data rules checked by ``validate_event_log``, in report order."""
+
+
+def _row_rules() -> list[tuple[str, F.Column]]:
+    return [
+        ("null_session", F.col("user_session").isNull()),
+        ("nonpositive_price", F.coalesce(F.col("price") <= 0, F.lit(False))),
+        ("null_price", F.col("price").isNull()),
+        ("unknown_event_type", ~F.coalesce(F.col("event_type").isin(*EVENT_TYPES), F.lit(False))),
+        ("loaded_before_event", F.coalesce(F.col("loaded_at") < F.col("event_time"), F.lit(False))),
+    ]
+
+
+def rule_violations(raw: DataFrame) -> DataFrame:
+    """One row per distinct raw row breaking a rule: the row, its copies and the rules it breaks.
+
+    Equal rows are grouped first (NULLs compare equal), so a group of ``k``
+    identical rows is one record with ``row_copies = k``; it breaks
+    ``duplicate_row`` with ``k - 1`` extra copies. Grouping combines map-side,
+    so even a heavily repeated row costs one partial count per task.
+    """
+    cols = [c for c in raw.columns if c != "event_date"]
+    groups = raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("row_copies"))
+    flags = [F.when(cond, F.lit(name)) for name, cond in _row_rules()]
+    flags.append(F.when(F.col("row_copies") > 1, F.lit("duplicate_row")))
+    named = groups.withColumn("rules", F.filter(F.array(*flags), lambda x: x.isNotNull()))
+    return named.filter(F.size("rules") > 0)
+
+
+def validate_event_log(violations: DataFrame, raw: DataFrame) -> DataFrame:
+    """Rows breaking each rule and their share of all rows; always one row per rule."""
+    total = raw.agg(F.count(F.lit(1))).scalar()
+    k = F.col("row_copies")
+    sums = violations.agg(
+        *[F.sum(F.when(F.array_contains("rules", name), k)).alias(name) for name in RULES[:-1]],
+        F.sum(F.when(F.array_contains("rules", "duplicate_row"), k - 1)).alias("duplicate_row"),
+    )
+    pairs = F.array(*[F.struct(F.lit(i).alias("_o"), F.lit(name).alias("rule"),
+                               F.coalesce(F.col(name), F.lit(0)).cast("bigint").alias("violating_rows"))
+                      for i, name in enumerate(RULES)])
+    long = sums.select(F.explode(pairs).alias("r")).select("r._o", "r.rule", "r.violating_rows")
+    return long.select(
+        "rule",
+        "violating_rows",
+        pct(F.col("violating_rows"), total).alias("violating_pct"),
+        "_o",
+    ).orderBy("_o").drop("_o")
+
+
+def daily_kpis(clean: DataFrame) -> DataFrame:
+    """Per event day of the clean table: events, users, sessions, purchases, revenue and buyers."""
+    buy = is_type(PURCHASE)
+    return (
+        clean.groupBy(event_date("event_time").alias("event_date"))
+        .agg(
+            F.count(F.lit(1)).alias("events"),
+            F.count_distinct("user_id").alias("users"),
+            F.count_distinct("user_session").alias("sessions"),
+            count_where(buy).alias("purchases"),
+            money_sum("price", buy).alias("revenue"),
+            F.count_distinct(F.when(buy, F.col("user_id"))).alias("buyers"),
+        )
+        .select(
+            "event_date",
+            F.col("events").cast("bigint"),
+            F.col("users").cast("bigint"),
+            F.col("sessions").cast("bigint"),
+            F.col("purchases").cast("bigint"),
+            "revenue",
+            F.col("buyers").cast("bigint"),
+        )
+        .orderBy("event_date")
+    )

@@ -58,20 +58,38 @@ def rfm_metrics(members: DataFrame, as_of: dt.date | None = None, min_purchases:
     )
 
 
+SINGLE_TASK_USERS = 2_000_000
+"""Up to this many members, one task sorts them faster than a distributed ranking."""
+
+
 def rfm_scores(metrics: DataFrame, tiles: int = 5, weights: Sequence[int] = (2, 4, 4),
-               partitions: int | None = None) -> DataFrame:
+               partitions: int | None = None, single_task_users: int = SINGLE_TASK_USERS) -> DataFrame:
     """Adds equal-count tiles per metric and their weighted sum.
 
     ``r_score`` orders by recency descending, ``f_score`` and ``m_score`` by
     frequency and monetary ascending, all with ``user_id`` ascending on ties,
     so a higher tile is always better and equal users are split
-    deterministically. Each tiling is a distributed sort (no single-partition
-    window), see :mod:`shoplens.operators.ranking`.
+    deterministically.
+
+    The member count is checked first: up to ``single_task_users`` the three
+    ``ntile`` windows run in one task; beyond it each tiling is a distributed
+    range sort (see :mod:`shoplens.operators.ranking`), so no task ever holds
+    an unbounded number of users. Both give identical tiles.
     """
     uid = F.col("user_id").asc()
-    scored = ntile(metrics, [F.col("recency").desc(), uid], tiles, "r_score", partitions)
-    scored = ntile(scored, [F.col("frequency").asc(), uid], tiles, "f_score", partitions)
-    scored = ntile(scored, [F.col("monetary").asc(), uid], tiles, "m_score", partitions)
+    orders = {
+        "r_score": [F.col("recency").desc(), uid],
+        "f_score": [F.col("frequency").asc(), uid],
+        "m_score": [F.col("monetary").asc(), uid],
+    }
+    if metrics.count() <= single_task_users:
+        scored = metrics.select(
+            "*", *[F.ntile(tiles).over(Window.orderBy(*o)).alias(name) for name, o in orders.items()]
+        )
+    else:
+        scored = metrics
+        for name, o in orders.items():
+            scored = ntile(scored, o, tiles, name, partitions)
     wr, wf, wm = weights
     weighted = F.col("r_score") * wr + F.col("f_score") * wf + F.col("m_score") * wm
     return scored.select(
@@ -101,9 +119,10 @@ def rfm_tiers(scores: DataFrame, cutoffs: Sequence[float] = (0.10, 0.40)) -> Dat
 
 def user_rfm_tiers(members: DataFrame, as_of: dt.date | None = None, tiles: int = 5,
                    weights: Sequence[int] = (2, 4, 4), cutoffs: Sequence[float] = (0.10, 0.40),
-                   partitions: int | None = None) -> DataFrame:
+                   partitions: int | None = None, single_task_users: int = SINGLE_TASK_USERS) -> DataFrame:
     """One row per member: metrics, the three scores, weighted score, rank and tier."""
-    tiers = rfm_tiers(rfm_scores(rfm_metrics(members, as_of), tiles, weights, partitions), cutoffs)
+    scores = rfm_scores(rfm_metrics(members, as_of), tiles, weights, partitions, single_task_users)
+    tiers = rfm_tiers(scores, cutoffs)
     return tiers.select(*TIER_COLUMNS)
 
 

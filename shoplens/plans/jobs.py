@@ -10,7 +10,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import quality, segmentation
+from shoplens.operators import (
+    approx,
+    behaviour,
+    catalog,
+    funnel,
+    orders,
+    promotions,
+    quality,
+    segmentation,
+    sessions,
+)
 from shoplens.plans import pipeline
 from shoplens.plans.storage import new_run_folder
 from shoplens.sources.events import read_shop_events
@@ -125,3 +135,252 @@ def weighted_score_distribution(spark: SparkSession, data_dir: str) -> DataFrame
 def monthly_tier_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly purchase revenue, units and buyers per tier, with revenue shares."""
     return segmentation.monthly_tier_revenue(_seg(spark, data_dir))
+
+
+# ---------------------------------------------------------------- audits
+
+
+def duplicate_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows, distinct rows and exact repeats per event day."""
+    return quality.duplicate_row_audit(_raw(spark, data_dir))
+
+
+def late_arrival_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows loaded per day, how many were over a day late, and how far back they reach."""
+    return quality.late_arrival_audit(_raw(spark, data_dir))
+
+
+def shared_session_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Session ids used by more than one user."""
+    return quality.shared_session_audit(_raw(spark, data_dir))
+
+
+def validate_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts rows breaking each data rule and writes the breaking rows to a quarantine table."""
+    raw = _raw(spark, data_dir)
+    folder = new_run_folder(spark, "validation")
+    violations = quality.rule_violations(raw)
+    violations.write.mode("errorifexists").parquet(f"{folder}/quarantine")
+    saved = spark.read.schema(violations.schema).parquet(f"{folder}/quarantine")
+    return quality.validate_event_log(saved, raw)
+
+
+def daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily events, users, sessions, purchases, revenue and buyers after cleaning."""
+    return quality.daily_kpis(_clean(spark, data_dir))
+
+
+def sessions_by_inactivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions rebuilt per user from a 30-minute inactivity gap, ignoring the supplied ids."""
+    return sessions.sessions_by_inactivity(_raw(spark, data_dir), 1800)
+
+
+# ---------------------------------------------------------------- funnels and orders
+
+
+def session_funnel_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """View, cart and purchase flags per tier and session."""
+    return funnel.session_funnel_flags(_seg(spark, data_dir))
+
+
+def segment_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Funnel step counts and rates per tier."""
+    return funnel.segment_funnel(funnel.session_funnel_flags(_seg(spark, data_dir)))
+
+
+def monthly_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly funnel step rates per tier."""
+    return funnel.monthly_funnel(_seg(spark, data_dir))
+
+
+def weekday_conversion(spark: SparkSession, data_dir: str, segment: str | None = "Silver") -> DataFrame:
+    """Session conversion by weekday of session start for one tier."""
+    return funnel.weekday_conversion(_seg(spark, data_dir), segment)
+
+
+def cart_abandonment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carting sessions that never bought, per tier and week."""
+    return funnel.cart_abandonment(_seg(spark, data_dir))
+
+
+def category_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Session funnel per top-level category of the clean table."""
+    return funnel.category_funnel(_clean(spark, data_dir))
+
+
+def product_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views, carts, purchases, viewers and buyers per product."""
+    return funnel.product_conversion(_clean(spark, data_dir))
+
+
+def session_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders rebuilt from tiered purchase rows."""
+    return orders.session_orders(_seg(spark, data_dir))
+
+
+def customer_order_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, orders, active days and purchase dates per member."""
+    return orders.customer_order_metrics(orders.session_orders(_seg(spark, data_dir)))
+
+
+def segment_order_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average order value, orders per user, recency and purchase cycle per tier."""
+    seg = _seg(spark, data_dir)
+    return orders.segment_order_kpis(orders.customer_order_metrics(orders.session_orders(seg)), seg)
+
+
+def segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One profile row per tier with shares, order economics and gaps to Gold."""
+    seg = _seg(spark, data_dir)
+    kpis = orders.segment_order_kpis(orders.customer_order_metrics(orders.session_orders(seg)), seg)
+    return orders.segment_profile(segmentation.segment_revenue(seg), kpis)
+
+
+def repeat_purchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days between consecutive purchase days per tier."""
+    return orders.repeat_purchase_gaps(orders.session_orders(_seg(spark, data_dir)))
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly buyer retention by first-purchase cohort."""
+    return orders.cohort_retention(_clean(spark, data_dir))
+
+
+def first_purchase_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours from each buyer's first event to their first purchase."""
+    return orders.first_purchase_latency(_clean(spark, data_dir))
+
+
+# ---------------------------------------------------------------- promotions
+
+
+def weekly_product_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly mean purchase price per product and its baseline."""
+    return promotions.weekly_product_price(_seg(spark, data_dir))
+
+
+def loss_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product-weeks sold at least 30% below the product's baseline."""
+    return promotions.loss_leaders(promotions.weekly_product_price(_seg(spark, data_dir)), 0.30)
+
+
+def session_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One basket per purchasing session."""
+    return promotions.session_baskets(_seg(spark, data_dir))
+
+
+def _flagged_baskets(seg: DataFrame) -> DataFrame:
+    leaders = promotions.loss_leaders(promotions.weekly_product_price(seg), 0.30)
+    return promotions.loss_leader_baskets(promotions.session_baskets(seg), leaders, seg)
+
+
+def loss_leader_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Baskets per tier flagged by whether they hold a loss leader of their week."""
+    return _flagged_baskets(_seg(spark, data_dir))
+
+
+def weekly_promo_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly loss-leader basket report."""
+    return promotions.weekly_promo_performance(_flagged_baskets(_seg(spark, data_dir)))
+
+
+def segment_basket_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Basket lift and cherry-picking per tier over all weeks."""
+    return promotions.segment_basket_lift(_flagged_baskets(_seg(spark, data_dir)))
+
+
+def discount_depth_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases by discount depth of their product-week, with cumulative share."""
+    seg = _seg(spark, data_dir)
+    return promotions.discount_depth_distribution(seg, promotions.weekly_product_price(seg))
+
+
+# ---------------------------------------------------------------- timing of one tier
+
+
+def session_durations(spark: SparkSession, data_dir: str, segment: str | None = "Silver") -> DataFrame:
+    """Start, end, minutes and events of each session of one tier."""
+    return behaviour.session_durations(_seg(spark, data_dir), segment)
+
+
+def purchases_by_weekday(spark: SparkSession, data_dir: str, segment: str | None = "Silver") -> DataFrame:
+    """Share of one tier's purchases per weekday."""
+    return behaviour.purchases_by_weekday(_seg(spark, data_dir), segment)
+
+
+def purchases_by_hour(spark: SparkSession, data_dir: str, segment: str | None = "Silver") -> DataFrame:
+    """One tier's weekday purchases by hour."""
+    return behaviour.purchases_by_hour(_seg(spark, data_dir), segment)
+
+
+def view_sessions_per_purchase(spark: SparkSession, data_dir: str, segment: str | None = "Silver") -> DataFrame:
+    """Mean view sessions per bought product for one tier."""
+    return behaviour.view_sessions_per_purchase(_seg(spark, data_dir), segment)
+
+
+def session_cart_latency(spark: SparkSession, data_dir: str, segment: str | None = "Silver") -> DataFrame:
+    """Session first-cart to first-purchase gap distribution for one tier."""
+    return behaviour.session_cart_latency(_seg(spark, data_dir), segment)
+
+
+def browsing_by_hour(spark: SparkSession, data_dir: str, segment: str | None = "Silver") -> DataFrame:
+    """One tier's weekday views and carts by hour."""
+    return behaviour.browsing_by_hour(_seg(spark, data_dir), segment)
+
+
+def item_cart_latency(spark: SparkSession, data_dir: str, segment: str | None = "Silver") -> DataFrame:
+    """Item first-cart to first-purchase gap distribution for one tier."""
+    return behaviour.item_cart_latency(_seg(spark, data_dir), segment)
+
+
+def item_cart_latency_all_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Item cart-to-purchase gap distribution over all members."""
+    return behaviour.item_cart_latency(_seg(spark, data_dir), None)
+
+
+def daypart_shares(spark: SparkSession, data_dir: str, segment: str | None = "Silver") -> DataFrame:
+    """Share of one tier's weekday events inside the message send windows."""
+    return behaviour.daypart_shares(_seg(spark, data_dir), segment)
+
+
+def views_before_first_purchase(spark: SparkSession, data_dir: str, segment: str | None = "Silver") -> DataFrame:
+    """Mean view sessions before the first purchase of a product, for one tier."""
+    return behaviour.views_before_first_purchase(_seg(spark, data_dir), segment)
+
+
+def weekday_hour_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases per tier by weekday and hour."""
+    return behaviour.weekday_hour_heatmap(_seg(spark, data_dir))
+
+
+# ---------------------------------------------------------------- catalog and sketches
+
+
+def top_products_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten top-revenue products per tier."""
+    return catalog.top_products_by_tier(_seg(spark, data_dir), 10)
+
+
+def brand_revenue_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchase revenue, units and buyers per normalised brand and tier."""
+    return catalog.brand_revenue_by_tier(_seg(spark, data_dir))
+
+
+def approx_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct users per day and event type."""
+    return approx.approx_daily_active_users(_raw(spark, data_dir))
+
+
+def approx_product_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate purchase price quartiles per product."""
+    return approx.approx_product_price_quantiles(_clean(spark, data_dir))
+
+
+def approx_session_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quartiles of session events and durations per tier."""
+    return approx.approx_session_length_quantiles(_seg(spark, data_dir))
+
+
+def approx_top_viewed_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 most viewed products."""
+    return approx.approx_top_viewed_products(_raw(spark, data_dir), 20)

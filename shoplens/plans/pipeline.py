@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators.quality import clean_events, repeat_buyer_events
 from shoplens.operators.segmentation import (
+    SINGLE_TASK_USERS,
     TIER_COLUMNS,
     rfm_metrics,
     rfm_scores,
@@ -35,6 +36,7 @@ class TieringSettings:
     cutoffs: tuple[float, float] = (0.10, 0.40)
     as_of: dt.date | None = None
     partitions: int | None = None
+    single_task_users: int = SINGLE_TASK_USERS
 
 
 @dataclass
@@ -51,7 +53,8 @@ class Tiering:
 def member_tiers(members: DataFrame, settings: TieringSettings = TieringSettings()) -> DataFrame:
     """``user_rfm_tiers`` with the given settings."""
     return user_rfm_tiers(
-        members, settings.as_of, settings.tiles, settings.weights, settings.cutoffs, settings.partitions
+        members, settings.as_of, settings.tiles, settings.weights, settings.cutoffs, settings.partitions,
+        settings.single_task_users,
     )
 
 
@@ -64,7 +67,8 @@ def tiers_from_clean(clean: DataFrame, settings: TieringSettings = TieringSettin
     member semi join when only the tiers or tiered events are needed.
     """
     metrics = rfm_metrics(clean, settings.as_of, min_purchases=settings.min_purchases)
-    tiers = rfm_tiers(rfm_scores(metrics, settings.tiles, settings.weights, settings.partitions), settings.cutoffs)
+    scores = rfm_scores(metrics, settings.tiles, settings.weights, settings.partitions, settings.single_task_users)
+    tiers = rfm_tiers(scores, settings.cutoffs)
     return tiers.select(*TIER_COLUMNS)
 
 
