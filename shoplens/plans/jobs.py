@@ -23,7 +23,8 @@ from shoplens.operators import (
 )
 from shoplens.plans import pipeline
 from shoplens.plans.storage import new_run_folder
-from shoplens.sources.events import read_shop_events
+from shoplens.sources import exports
+from shoplens.sources.events import read_shop_events, table_path
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -384,3 +385,21 @@ def approx_session_length_quantiles(spark: SparkSession, data_dir: str) -> DataF
 def approx_top_viewed_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 most viewed products."""
     return approx.approx_top_viewed_products(_raw(spark, data_dir), 20)
+
+
+# ---------------------------------------------------------------- CSV exports
+
+
+def _export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exports.read_export_lines(spark, table_path(data_dir, "export_lines"))
+
+
+def ingest_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parses the export lines into typed events, quarantining invalid lines, and returns the event table."""
+    folder = new_run_folder(spark, "exports")
+    return exports.ingest_export_files(spark, _export_lines(spark, data_dir), f"{folder}/events", f"{folder}/quarantine")
+
+
+def export_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Header, blank, valid, invalid and re-exported lines per export file."""
+    return exports.export_file_audit(_export_lines(spark, data_dir))
