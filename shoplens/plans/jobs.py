@@ -8,21 +8,28 @@ shared checkpoint location and return the written table read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplens.operators import (
     approx,
+    baskets,
     behaviour,
     catalog,
     funnel,
+    graph,
+    models,
     orders,
     promotions,
     quality,
     segmentation,
     sessions,
+    snapshots,
 )
-from shoplens.plans import pipeline
-from shoplens.plans.storage import new_run_folder
+from shoplens.plans import maintenance, pipeline
+from shoplens.plans.storage import ensure_checkpoint_dir, new_run_folder
 from shoplens.sources import exports
 from shoplens.sources.events import read_shop_events, table_path
 
@@ -403,3 +410,126 @@ def ingest_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Header, blank, valid, invalid and re-exported lines per export file."""
     return exports.export_file_audit(_export_lines(spark, data_dir))
+
+
+# ---------------------------------------------------------------- month-end snapshots
+
+SNAPSHOT_FIRST, SNAPSHOT_LAST = "2019-10", "2020-02"
+"""Default snapshot months: the months the event log covers."""
+
+
+def _snapshot_months(first: str, last: str) -> list[str]:
+    return snapshots.month_range(first, last)
+
+
+def monthly_rfm_snapshots(spark: SparkSession, data_dir: str, first: str = SNAPSHOT_FIRST,
+                          last: str = SNAPSHOT_LAST) -> DataFrame:
+    """Member tiers recomputed as of each month end, from the rows dated before it."""
+    ensure_checkpoint_dir(spark)
+    return snapshots.monthly_rfm_snapshots(_raw(spark, data_dir), _snapshot_months(first, last))
+
+
+def tier_transitions(spark: SparkSession, data_dir: str, first: str = SNAPSHOT_FIRST,
+                     last: str = SNAPSHOT_LAST) -> DataFrame:
+    """Members moving between tiers from one month-end snapshot to the next, new and lapsed included."""
+    months = _snapshot_months(first, last)
+    snaps = monthly_rfm_snapshots(spark, data_dir, first, last)
+    # Written once so the transition step reads each snapshot instead of rescoring it.
+    folder = new_run_folder(spark, "snapshots")
+    snaps.write.mode("overwrite").partitionBy("snapshot_month").parquet(f"{folder}/snapshots")
+    written = spark.read.schema(snaps.schema).parquet(f"{folder}/snapshots")
+    return snapshots.tier_transitions(written, months)
+
+
+# ---------------------------------------------------------------- baskets and graphs
+
+
+def _basket_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    return baskets.baskets(_clean(spark, data_dir)).checkpoint(eager=True)
+
+
+def frequent_itemsets(spark: SparkSession, data_dir: str, min_baskets: int = baskets.MIN_BASKETS) -> DataFrame:
+    """Every product set bought together in at least ``min_baskets`` baskets, of any size."""
+    return baskets.frequent_itemsets(_basket_table(spark, data_dir), min_baskets)
+
+
+def frequent_product_pairs(spark: SparkSession, data_dir: str, min_baskets: int = baskets.MIN_BASKETS) -> DataFrame:
+    """Product pairs in at least ``min_baskets`` baskets with support, confidence and lift."""
+    table = _basket_table(spark, data_dir)
+    sets = baskets.frequent_itemsets(table, min_baskets).filter("itemset_size <= 2")
+    return baskets.frequent_pairs(sets, table.count())
+
+
+def co_purchase_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products grouped into clusters linked by being bought in the same basket."""
+    items = baskets.basket_items(_clean(spark, data_dir))
+    edges = graph.group_star_edges(items, "user_session", "product_id")
+    return graph.connected_components(items.select("product_id"), edges, "product_id")
+
+
+def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts linked through shared session ids, with the smallest account of each group as its id."""
+    pairs = _raw(spark, data_dir).filter(F.col("user_session").isNotNull()).select("user_session", "user_id")
+    edges = graph.group_star_edges(pairs, "user_session", "user_id")
+    linked = edges.select(F.col("src").alias("user_id")).unionByName(edges.select(F.col("dst").alias("user_id")))
+    groups = graph.connected_components(linked, edges, "user_id")
+    return groups.filter(F.col("component_size") >= 2).select(
+        "user_id", F.col("component_id").alias("group_id"), F.col("component_size").alias("group_size")
+    )
+
+
+# ---------------------------------------------------------------- incremental tables
+
+FIRST_LOAD_BEFORE = dt.datetime(2020, 1, 15)
+"""The load cutoff of the first run in the two-run jobs below."""
+
+
+def incremental_clean_refresh(spark: SparkSession, data_dir: str,
+                              first_load_before: dt.datetime = FIRST_LOAD_BEFORE) -> DataFrame:
+    """Builds the clean table from the early loads, then refreshes it with the later ones."""
+    folder = new_run_folder(spark, "clean-refresh")
+    raw = _raw(spark, data_dir)
+    maintenance.refresh_clean_table(spark, raw, folder, f"{folder}/run-1", first_load_before)
+    return maintenance.refresh_clean_table(spark, raw, folder, f"{folder}/run-2")
+
+
+def upsert_customer_profiles(spark: SparkSession, data_dir: str,
+                             first_load_before: dt.datetime = FIRST_LOAD_BEFORE) -> DataFrame:
+    """Merges profiles of the early loads, then of all loads, into one profile table."""
+    folder = new_run_folder(spark, "profiles")
+    raw = _raw(spark, data_dir)
+    early = raw.filter(F.col("loaded_at") < F.lit(first_load_before))
+    maintenance.upsert_profiles(spark, maintenance.customer_profiles(early), folder, f"{folder}/run-1", 1)
+    return maintenance.upsert_profiles(spark, maintenance.customer_profiles(raw), folder, f"{folder}/run-2", 2)
+
+
+# ---------------------------------------------------------------- learned models
+
+
+def rfm_kmeans_segments(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """Members clustered by k-means on recency, frequency and spend, beside their rule-based tier."""
+    tiering = _tiering(spark, data_dir)
+    return models.rfm_kmeans_segments(tiering.tiers.select("user_id", "recency", "frequency", "monetary"),
+                                      tiering.tiers, k)
+
+
+def purchase_propensity_model(spark: SparkSession, data_dir: str, minutes: int = 5) -> DataFrame:
+    """Held-out sessions scored for purchase likelihood from their first minutes."""
+    scored, _ = models.purchase_propensity(_clean(spark, data_dir), minutes)
+    return scored
+
+
+def repurchase_risk_model(spark: SparkSession, data_dir: str, first: str = SNAPSHOT_FIRST,
+                          last: str = "2020-01") -> DataFrame:
+    """Members of the last snapshot scored for buying again within 30 days, by a model of earlier months."""
+    ensure_checkpoint_dir(spark)
+    raw = _raw(spark, data_dir)
+    scored, _ = models.repurchase_risk(raw, quality.clean_events(raw), _snapshot_months(first, last))
+    return scored
+
+
+def product_recommendations(spark: SparkSession, data_dir: str, top_n: int = 10) -> DataFrame:
+    """Top products per user from implicit-feedback matrix factorisation."""
+    ensure_checkpoint_dir(spark)
+    return models.product_recommendations(_clean(spark, data_dir), top_n)
