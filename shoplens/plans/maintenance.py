@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from shoplens.operators import orders, quality
 from shoplens.operators.segmentation import SCORE_COLUMNS
 from shoplens.plans import pipeline
-from shoplens.plans.storage import path_exists, write_partitioned
+from shoplens.plans.storage import empty_partitions, path_exists, write_partitioned
 
 _STATE_SCHEMA = T.StructType([T.StructField("loaded_before", T.TimestampNTZType(), False)])
 _BROKEN_SCHEMA = "user_session string, found_before bigint"
@@ -39,7 +39,7 @@ def _micros(t: dt.datetime) -> int:
 
 def read_watermark(spark: SparkSession, folder: str) -> dt.datetime | None:
     """The exclusive end of the load window of the last finished run, or None before the first."""
-    path = f"{folder}/_loaded_before"
+    path = f"{folder}/state_loaded_before"
     if not path_exists(spark, path):
         return None
     row = spark.read.schema(_STATE_SCHEMA).parquet(path).agg(F.max("loaded_before")).first()
@@ -48,7 +48,7 @@ def read_watermark(spark: SparkSession, folder: str) -> dt.datetime | None:
 
 def write_watermark(spark: SparkSession, folder: str, loaded_before: dt.datetime) -> None:
     spark.createDataFrame([(loaded_before,)], _STATE_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
-        f"{folder}/_loaded_before"
+        f"{folder}/state_loaded_before"
     )
 
 
@@ -85,7 +85,7 @@ def refresh_clean_table(spark: SparkSession, raw: DataFrame, folder: str, run_fo
     the run gives the same table. The result equals cleaning the whole log
     at once.
     """
-    table, broken_path = f"{folder}/clean_events", f"{folder}/_broken_sessions"
+    table, broken_path = f"{folder}/clean_events", f"{folder}/state_broken_sessions"
     since = read_watermark(spark, folder)
     window, end = load_window(raw, since, until)
     if since is not None and end <= since:
@@ -119,7 +119,10 @@ def refresh_clean_table(spark: SparkSession, raw: DataFrame, folder: str, run_fo
     staged_path = f"{run_folder}/staged_clean"
     rebuilt.write.mode("overwrite").partitionBy("event_date").parquet(staged_path)
     staged = spark.read.schema(current.schema).parquet(staged_path).select(*columns)
+    # Dates left without rows (one per calendar day at most, so a short list).
+    emptied = [r[0] for r in touched.join(staged.select("event_date").distinct(), "event_date", "left_anti").collect()]
     write_partitioned(staged, table, "overwrite", dynamic=True)
+    empty_partitions(spark, table, "event_date", emptied)
     new_broken.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         "found_before"
     ).parquet(broken_path)
@@ -169,9 +172,7 @@ def upsert_profiles(spark: SparkSession, profiles: DataFrame, folder: str, run_f
 
     current = spark.read.parquet(table)
     values = PROFILE_COLUMNS[1:]
-    old = current.filter(F.col("user_id").isNotNull()).select(
-        "user_id", "bucket", "updated_in_run", *[F.col(c).alias(f"_old_{c}") for c in values]
-    )
+    old = current.select("user_id", "bucket", "updated_in_run", *[F.col(c).alias(f"_old_{c}") for c in values])
     merged = old.join(incoming, ["user_id", "bucket"], "full_outer")
     same = F.lit(True)
     for c in values:
@@ -189,24 +190,17 @@ def upsert_profiles(spark: SparkSession, profiles: DataFrame, folder: str, run_f
     rebuilt = merged.join(changed_buckets, "bucket", "left_semi").filter("_arriving").select(
         *PROFILE_COLUMNS, "updated_in_run", "bucket"
     )
-    # A bucket whose members all left gets one placeholder row with a NULL
-    # user_id: a dynamic overwrite replaces only partitions it writes to.
-    emptied = changed_buckets.join(rebuilt.select("bucket"), "bucket", "left_anti").select(
-        *[F.lit(None).cast(current.schema[c].dataType).alias(c) for c in PROFILE_COLUMNS],
-        F.lit(run).alias("updated_in_run"),
-        "bucket",
-    )
     staged_path = f"{run_folder}/staged_profiles"
-    rebuilt.unionByName(emptied).write.mode("overwrite").partitionBy("bucket").parquet(staged_path)
+    rebuilt.write.mode("overwrite").partitionBy("bucket").parquet(staged_path)
     staged = spark.read.schema(current.schema).parquet(staged_path)
+    # Buckets whose members all left (at most ``buckets`` values).
+    emptied = [r[0] for r in changed_buckets.join(staged.select("bucket").distinct(), "bucket", "left_anti").collect()]
     staged.select(*current.columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         "bucket"
     ).parquet(table)
+    empty_partitions(spark, table, "bucket", emptied)
     return read_profiles(spark, table)
 
 
 def read_profiles(spark: SparkSession, table: str) -> DataFrame:
-    """The profile table without the placeholders of emptied buckets."""
-    return spark.read.parquet(table).filter(F.col("user_id").isNotNull()).select(
-        *PROFILE_COLUMNS, F.col("updated_in_run").cast("int")
-    )
+    return spark.read.parquet(table).select(*PROFILE_COLUMNS, F.col("updated_in_run").cast("int"))

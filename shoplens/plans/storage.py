@@ -7,6 +7,7 @@ uniquely named sub-folders beneath it.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,3 +63,39 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hadoop_path))
+
+
+def _sql_literal(value) -> str:
+    if isinstance(value, dt.date):
+        return f"DATE'{value.isoformat()}'"
+    if isinstance(value, int):
+        return str(value)
+    raise TypeError(f"unsupported partition value {value!r}")
+
+
+def empty_partitions(spark: SparkSession, path: str, partition_col: str, values: list) -> None:
+    """Replaces the given partitions of the Parquet table at ``path`` with nothing.
+
+    A dynamic overwrite replaces only partitions it writes rows to, so a
+    partition whose rows all went away is emptied by a static
+    ``INSERT OVERWRITE ... PARTITION`` of an empty query instead. The table is
+    registered for this under a unique name (external: dropping the name
+    leaves the data) and unregistered afterwards.
+    """
+    if not values:
+        return
+    schema = spark.read.parquet(path).schema
+    data_cols = [f for f in schema.fields if f.name != partition_col]
+    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    empty = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in data_cols)
+    name = f"shoplens_refresh_{uuid.uuid4().hex[:12]}"
+    spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet PARTITIONED BY (`{partition_col}`) LOCATION '{path}'")
+    try:
+        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        for value in values:
+            spark.sql(
+                f"INSERT OVERWRITE TABLE {name} PARTITION (`{partition_col}` = {_sql_literal(value)}) "
+                f"SELECT {empty} WHERE false"
+            )
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
