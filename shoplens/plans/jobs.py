@@ -533,3 +533,8 @@ def product_recommendations(spark: SparkSession, data_dir: str, top_n: int = 10)
     """Top products per user from implicit-feedback matrix factorisation."""
     ensure_checkpoint_dir(spark)
     return models.product_recommendations(_clean(spark, data_dir), top_n)
+
+
+def kmeans_cluster_profile(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """Per k-means cluster: members, mean recency, frequency and spend, and the share of each tier."""
+    return models.kmeans_cluster_profile(rfm_kmeans_segments(spark, data_dir, k))
