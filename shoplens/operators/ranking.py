@@ -80,24 +80,28 @@ def ntile(df: DataFrame, order: Sequence[Column], tiles: int, out_col: str,
     return ranked.withColumn(out_col, tile_of(F.col("_pos"), F.col("_n"), tiles)).drop("_pos", "_n")
 
 
-def percent_rank_small_domain(df: DataFrame, value: str, out_col: str) -> DataFrame:
+def percent_rank_small_domain(df: DataFrame, value: str, out_col: str, by: str | None = None) -> DataFrame:
     """Adds ``out_col`` = PERCENT_RANK() OVER (ORDER BY value DESC).
 
     Intended for a value with few distinct levels (such as a weighted score
     built from a handful of tiles): it counts rows per level, derives the
     number of rows with a strictly higher value from that small histogram and
-    broadcasts it back. Ties share a rank; one row gives 0.
+    broadcasts it back. Ties share a rank; one row gives 0. With ``by`` the
+    rank is taken within each group of that column (a histogram per group).
     """
-    hist = df.groupBy(value).agg(F.count(F.lit(1)).alias("_cnt"))
-    higher = Window.orderBy(F.col(value).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    keys = [by] if by else []
+    hist = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_cnt"))
+    higher = Window.partitionBy(*keys).orderBy(F.col(value).desc()).rowsBetween(Window.unboundedPreceding, -1)
     ranks = hist.select(
+        *keys,
         value,
         F.coalesce(F.sum("_cnt").over(higher), F.lit(0)).alias("_higher"),
-        F.sum("_cnt").over(Window.partitionBy()).alias("_n"),
+        F.sum("_cnt").over(Window.partitionBy(*keys)).alias("_n"),
     ).select(
+        *keys,
         value,
         F.when(F.col("_n") <= 1, F.lit(0.0))
         .otherwise(F.col("_higher").cast("double") / (F.col("_n") - 1).cast("double"))
         .alias(out_col),
     )
-    return df.join(F.broadcast(ranks), value)
+    return df.join(F.broadcast(ranks), [*keys, value])

@@ -63,7 +63,8 @@ SINGLE_TASK_USERS = 2_000_000
 
 
 def rfm_scores(metrics: DataFrame, tiles: int = 5, weights: Sequence[int] = (2, 4, 4),
-               partitions: int | None = None, single_task_users: int = SINGLE_TASK_USERS) -> DataFrame:
+               partitions: int | None = None, single_task_users: int = SINGLE_TASK_USERS,
+               by: str | None = None) -> DataFrame:
     """Adds equal-count tiles per metric and their weighted sum.
 
     ``r_score`` orders by recency descending, ``f_score`` and ``m_score`` by
@@ -75,6 +76,10 @@ def rfm_scores(metrics: DataFrame, tiles: int = 5, weights: Sequence[int] = (2,
     ``ntile`` windows run in one task; beyond it each tiling is a distributed
     range sort (see :mod:`shoplens.operators.ranking`), so no task ever holds
     an unbounded number of users. Both give identical tiles.
+
+    With ``by`` the tiles are computed within each group of that column (one
+    task per group); the caller checks that no group exceeds
+    ``single_task_users``.
     """
     uid = F.col("user_id").asc()
     orders = {
@@ -82,7 +87,11 @@ def rfm_scores(metrics: DataFrame, tiles: int = 5, weights: Sequence[int] = (2,
         "f_score": [F.col("frequency").asc(), uid],
         "m_score": [F.col("monetary").asc(), uid],
     }
-    if metrics.count() <= single_task_users:
+    if by is not None:
+        scored = metrics.select(
+            "*", *[F.ntile(tiles).over(Window.partitionBy(by).orderBy(*o)).alias(name) for name, o in orders.items()]
+        )
+    elif metrics.count() <= single_task_users:
         scored = metrics.select(
             "*", *[F.ntile(tiles).over(Window.orderBy(*o)).alias(name) for name, o in orders.items()]
         )
@@ -101,14 +110,14 @@ def rfm_scores(metrics: DataFrame, tiles: int = 5, weights: Sequence[int] = (2,
     )
 
 
-def rfm_tiers(scores: DataFrame, cutoffs: Sequence[float] = (0.10, 0.40)) -> DataFrame:
+def rfm_tiers(scores: DataFrame, cutoffs: Sequence[float] = (0.10, 0.40), by: str | None = None) -> DataFrame:
     """Adds ``score_rank`` (percent rank by weighted score, descending) and ``user_segment``.
 
     Ties share a rank; there is deliberately no tie-breaker. The rank comes
     from a histogram of the (at most tiles cubed) score values.
     """
     gold, silver = cutoffs
-    ranked = percent_rank_small_domain(scores, "weighted_score", "score_rank").select(*scores.columns, "score_rank")
+    ranked = percent_rank_small_domain(scores, "weighted_score", "score_rank", by).select(*scores.columns, "score_rank")
     seg = (
         F.when(F.col("score_rank") <= gold, TIERS[0])
         .when(F.col("score_rank") <= silver, TIERS[1])

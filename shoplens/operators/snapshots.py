@@ -107,11 +107,20 @@ def monthly_rfm_snapshots(raw: DataFrame, months: Sequence[str], tiles: int = 5,
                           min_purchases: int = 2, single_task_users: int = SINGLE_TASK_USERS) -> DataFrame:
     """Member tiers as of the end of each month in ``months`` (``'yyyy-MM'`` labels).
 
-    The reduced per-snapshot metrics are checkpointed once; every snapshot
-    is then scored on its own slice of that small table.
+    The reduced per-snapshot metrics are checkpointed once. When every
+    snapshot's member count is within ``single_task_users`` all snapshots
+    are scored together, one window task per snapshot; otherwise each
+    snapshot is scored on its own slice with the distributed ranking.
     """
     index = [parse_month(m) for m in months]
     metrics = snapshot_metrics(session_months(raw, max(index)), index, min_purchases).checkpoint(eager=True)
+    label = F.create_map(*[x for m in index for x in (F.lit(m), F.lit(month_label(m)))])
+    # One row per snapshot month reaches the driver.
+    largest = metrics.groupBy("snapshot").count().agg(F.max("count")).first()[0] or 0
+    if largest <= single_task_users:
+        tiers = rfm_tiers(rfm_scores(metrics, tiles, weights, by="snapshot"), cutoffs, by="snapshot")
+        return tiers.select(label[F.col("snapshot")].alias("snapshot_month"), "user_id", "weighted_score",
+                            "user_segment")
     parts = []
     for m in index:
         one = metrics.filter(F.col("snapshot") == m).drop("snapshot")

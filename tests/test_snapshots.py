@@ -62,3 +62,15 @@ def test_transitions_count_moves_between_snapshots(spark, data_root, expected, f
     got = {(r.from_month, r.to_month, r.from_segment, r.to_segment): r.users
            for r in jobs.tier_transitions(spark, os.path.join(data_root, folder)).collect()}
     assert got == dict(want)
+
+
+def test_distributed_scoring_gives_the_same_snapshots(spark, data_root, expected):
+    from shoplens.operators import snapshots
+    from shoplens.sources.events import read_shop_events
+
+    raw = read_shop_events(spark, os.path.join(data_root, "odd"))
+    df = snapshots.monthly_rfm_snapshots(raw, MONTHS, single_task_users=0)
+    got: dict[str, dict] = {m: {} for m in MONTHS}
+    for r in df.collect():
+        got[r.snapshot_month][r.user_id] = (r.weighted_score, r.user_segment)
+    assert got == expected["odd"]
