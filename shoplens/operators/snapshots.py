@@ -21,7 +21,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions import PURCHASE, count_where, is_type, money_sum
@@ -54,8 +54,9 @@ def session_months(raw: DataFrame, last_month: int) -> DataFrame:
     """One row per session, user and event month up to ``last_month`` with the session's first bad month.
 
     ``bad_month`` is the month of the session's earliest row with a price
-    <= 0 (NULL when there is none), found by a second aggregation over the
-    small reduced table and joined back.
+    <= 0 (NULL when there is none). Those rows are few and their scan
+    pushes the price bound to Parquet, so adaptive execution can broadcast
+    the small per-session result into the join.
     """
     after = last_month + 1
     cutoff = dt.date(after // 12, after % 12 + 1, 1)
@@ -64,10 +65,9 @@ def session_months(raw: DataFrame, last_month: int) -> DataFrame:
         F.max(F.to_date("event_time")).alias("last_date"),
         count_where(is_type(PURCHASE)).alias("purchases"),
         money_sum("price", is_type(PURCHASE)).alias("spend"),
-        F.min(F.when(F.col("price") <= 0, month_index())).alias("_bad_here"),
     )
-    bad = reduced.groupBy("user_session").agg(F.min("_bad_here").alias("bad_month"))
-    return reduced.drop("_bad_here").join(bad, "user_session")
+    bad = rows.filter(F.col("price") <= 0).groupBy("user_session").agg(F.min(month_index()).alias("bad_month"))
+    return reduced.join(bad, "user_session", "left")
 
 
 def snapshot_metrics(reduced: DataFrame, months: Sequence[int], min_purchases: int = 2) -> DataFrame:
@@ -92,11 +92,13 @@ def snapshot_metrics(reduced: DataFrame, months: Sequence[int], min_purchases: i
         )
         .filter(F.col("frequency") >= min_purchases)
     )
-    anchor = F.max("_last").over(Window.partitionBy("snapshot"))
-    return per_user.select(
+    # One anchor row per snapshot month: a bounded broadcast, where a window
+    # over the snapshot would put all of a month's members in one task.
+    anchors = per_user.groupBy("snapshot").agg(F.max("_last").alias("_anchor"))
+    return per_user.join(F.broadcast(anchors), "snapshot").select(
         "snapshot",
         "user_id",
-        F.datediff(anchor, F.col("_last")).cast("int").alias("recency"),
+        F.datediff(F.col("_anchor"), F.col("_last")).cast("int").alias("recency"),
         F.col("frequency").cast("bigint"),
         F.col("monetary").cast("decimal(28,2)"),
     )
