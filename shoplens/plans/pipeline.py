@@ -23,7 +23,7 @@ from shoplens.operators.segmentation import (
     segmented_events,
     user_rfm_tiers,
 )
-from shoplens.plans.storage import write_partitioned
+from shoplens.plans.storage import ensure_checkpoint_dir, write_partitioned
 
 
 @dataclass(frozen=True)
@@ -66,7 +66,10 @@ def tiers_from_clean(clean: DataFrame, settings: TieringSettings = TieringSettin
     aggregation and non-members are filtered out afterwards. This saves the
     member semi join when only the tiers or tiered events are needed.
     """
-    metrics = rfm_metrics(clean, settings.as_of, min_purchases=settings.min_purchases)
+    ensure_checkpoint_dir(clean.sparkSession)
+    # The per-user table is written once: the member count, the three tilings
+    # and the rank histogram then read it instead of rescanning the events.
+    metrics = rfm_metrics(clean, settings.as_of, min_purchases=settings.min_purchases).checkpoint(eager=True)
     scores = rfm_scores(metrics, settings.tiles, settings.weights, settings.partitions, settings.single_task_users)
     tiers = rfm_tiers(scores, settings.cutoffs)
     return tiers.select(*TIER_COLUMNS)

@@ -51,7 +51,10 @@ def write_partitioned(df: DataFrame, path: str, mode: str, partition_col: str =
     exists, ``overwrite`` replaces it. With ``dynamic`` an overwrite replaces
     only the partitions present in ``df``.
     """
-    writer = df.write.mode(mode).partitionBy(partition_col)
+    # Rebalancing on the partition column gathers each partition's rows into
+    # few tasks (few files per partition); adaptive execution splits a very
+    # large partition across tasks instead of leaving it to one.
+    writer = df.hint("rebalance", partition_col).write.mode(mode).partitionBy(partition_col)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
