@@ -107,3 +107,26 @@ def test_former_members_are_deleted_even_from_emptied_buckets(spark):
     out = maintenance.upsert_profiles(spark, second, folder, f"{folder}/r2", 2, buckets=1000)
     assert sorted((r.user_id, r.user_segment, r.updated_in_run) for r in out.collect()) == [
         (2, "Silver", 2), (3, "Gold", 2)]
+
+
+def test_a_refresh_stopped_before_its_watermark_reruns_to_the_same_table(spark, data_root, monkeypatch):
+    data_dir = os.path.join(data_root, "odd")
+    raw = read_shop_events(spark, data_dir)
+    folder = fresh_folder(spark, "clean-stop")
+    maintenance.refresh_clean_table(spark, raw, folder, f"{folder}/r1", CUT)
+    real = maintenance.write_watermark
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(maintenance, "write_watermark", stop)
+    try:
+        maintenance.refresh_clean_table(spark, raw, folder, f"{folder}/r2")
+    except RuntimeError:
+        pass
+    monkeypatch.setattr(maintenance, "write_watermark", real)
+    out = maintenance.refresh_clean_table(spark, raw, folder, f"{folder}/r3")
+    cols, rows = spark_rows(out)
+    ref_cols, ref_rows = duck_rows(duckdb_for(data_dir), reference_sql("build_clean_events"))
+    assert cols == ref_cols
+    assert diff(rows_of(rows), rows_of(ref_rows)) == ""
