@@ -13,9 +13,11 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterator
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -266,3 +268,31 @@ def decode(encoded: DataFrame, ranks_path: str, id_col: str = "doc_id") -> DataF
 
     source = encoded.select(id_col, "token_ids")
     return source.mapInArrow(run, T.StructType([*source.schema.fields, T.StructField("decoded", T.BinaryType())]))
+
+
+def with_digests(decoded: DataFrame) -> DataFrame:
+    """Replaces the ids and bytes of ``decode`` by ``n_tokens``, ``ids_sha256`` and ``decoded_sha256``.
+
+    ``ids_sha256`` is the digest of the decimal ids joined by commas, so two
+    encoders can be compared without moving their ids.
+    """
+    source = decoded.select(*[c for c in decoded.columns if c not in ("token_ids", "decoded")], "token_ids", "decoded")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        decimal = [str(i) for i in range(1 << 16)]
+        for batch in batches:
+            joined = []
+            for ids in batch["token_ids"]:
+                ids = ids.values.to_numpy().tolist() if ids.is_valid else []
+                known = not ids or max(ids) < len(decimal)
+                joined.append(sha256(",".join(map(decimal.__getitem__ if known else str, ids)).encode()).hexdigest())
+            yield pa.RecordBatch.from_arrays([
+                *batch.columns[:-2],
+                pc.coalesce(pc.list_value_length(batch["token_ids"]), 0).cast(pa.int64()),
+                pa.array(joined),
+                pa.array([sha256(text.as_buffer() or b"").hexdigest() for text in batch["decoded"]]),
+            ], [*batch.schema.names[:-2], "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return source.mapInArrow(run, T.StructType([
+        *source.schema.fields[:-2], T.StructField("n_tokens", T.LongType()),
+        T.StructField("ids_sha256", T.StringType()), T.StructField("decoded_sha256", T.StringType())]))

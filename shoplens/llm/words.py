@@ -105,10 +105,10 @@ def text_chunks(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
 
 
 def hash_words(data: np.ndarray, text_starts: np.ndarray, separators: np.ndarray, lower: bool, first: int = 0) -> Words:
-    """Splits the texts in ``data`` at the separator bytes and hashes each word."""
+    """Splits the texts in ``data`` at the separator bytes and hashes each word; ``lower`` lower-cases A-Z before."""
     n_texts, size = len(text_starts) - 1, len(data)
     inside = np.zeros(size + 2, dtype=bool)
-    inside[1:-1] = ~separators[data]
+    inside[1:-1] = ~(separators[_LOWER] if lower else separators)[data]
     # A word begins where one of its bytes follows a separator or the text's start, and ends likewise.
     opens = inside[1:] & ~inside[:-1]
     closes = ~inside[1:] & inside[:-1]
