@@ -20,8 +20,9 @@ from shoplens.llm import (
     near_duplicates,
     quality_rules,
     token_counts,
+    token_files,
 )
-from shoplens.plans.storage import ensure_checkpoint_dir
+from shoplens.plans.storage import ensure_checkpoint_dir, new_run_folder
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -96,3 +97,13 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size("found_items").cast("long").alias("n_items"),
                         F.sha2(F.concat_ws(",", "found_items"), 256).alias("items_sha256"),
                         (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def document_token_files(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Writes the token ids of all documents to seekable files and describes each document as read back from them."""
+    tokenizer = f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
+    ensure_checkpoint_dir(spark)
+    index = token_files.write_token_files(
+        _table(spark, data_dir, "documents"), tokenizer, new_run_folder(spark, "token-files"), end_id=2)
+    return token_files.read_token_files(index).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
