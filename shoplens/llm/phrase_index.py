@@ -16,7 +16,7 @@ import numpy as np
 SAMPLE_EVERY = 8
 
 
-def _sort_suffixes(text: np.ndarray) -> np.ndarray:
+def sort_suffixes(text: np.ndarray) -> np.ndarray:
     """Suffix array by prefix doubling. Zeros end a sequence and sort by position, so no comparison crosses one."""
     n = len(text)
     ends = text == 0
@@ -44,7 +44,7 @@ class PhraseIndex:
     def __init__(self, text: np.ndarray, n_words: int):
         text = text.astype(np.int64)
         n = len(text)
-        suffixes = _sort_suffixes(text)
+        suffixes = sort_suffixes(text)
         column = text[suffixes - 1]  # the word before each suffix; a 0 before the first word of a sequence
         first_words = (column == 0)
         self._sampled = (suffixes % SAMPLE_EVERY == 0) | first_words

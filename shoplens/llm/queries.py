@@ -18,6 +18,7 @@ from shoplens.llm import (
     host_reputation,
     kd_shards,
     near_duplicates,
+    page_text,
     quality_rules,
     token_counts,
     token_files,
@@ -107,3 +108,9 @@ def document_token_files(spark: SparkSession, data_dir: str, tokenizer_dir: str
         _table(spark, data_dir, "documents"), tokenizer, new_run_folder(spark, "token-files"), end_id=2)
     return token_files.read_token_files(index).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, without the furniture around it, and its length in characters."""
+    return page_text.extract_text(_table(spark, data_dir, "pages")).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
