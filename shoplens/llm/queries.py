@@ -16,6 +16,7 @@ from shoplens.llm import (
     byte_bpe,
     decontamination,
     host_reputation,
+    katz_model,
     kd_shards,
     near_duplicates,
     page_text,
@@ -114,3 +115,9 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page, without the furniture around it, and its length in characters."""
     return page_text.extract_text(_table(spark, data_dir, "pages")).select(
         "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of every document under a Katz bigram model; a seventh of the documents is held out of it."""
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(7)) == 2
+    return katz_model.score_texts(_table(spark, data_dir, "documents"), held_out)
