@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 import xxhash
 import zstandard
 from pyarrow import fs
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
+from shoplens.llm.byte_bpe import SPLIT_PATTERN
 from shoplens.llm.text_encoder import TextEncoder
 
 FRAME_BYTES = 1 << 18
@@ -104,15 +106,37 @@ class TokenFileReader:
 _ENCODERS: dict[int, TextEncoder] = {}
 
 
+def _byte_letters() -> dict[int, str]:
+    """The letter that stands for each byte in byte-level vocabularies: itself if printable, else the next after 255."""
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in printable]
+    return {b: chr(b) for b in printable} | {b: chr(256 + k) for k, b in enumerate(others)}
+
+
 def _encoder(definition: str) -> TextEncoder:
-    """The tokenizer of a definition file's content, made once per worker process."""
+    """The tokenizer of a definition file's content, made once per worker process.
+
+    New words go to the library's BPE model directly, piece by piece, which
+    takes half the time of its full pipeline. A word with one of the
+    vocabulary's special tokens in it goes through the pipeline.
+    """
     key = hash(definition)
     if key not in _ENCODERS:
         tokenizer = Tokenizer.from_str(definition)
+        model, letters = tokenizer.model, _byte_letters()
+        split = regex.compile(SPLIT_PATTERN).findall
+        special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+
+        def encode_piece(piece: str) -> bytes:
+            tokens = model.tokenize(piece.encode().decode("latin-1").translate(letters))
+            return np.array([t.id for t in tokens], dtype=np.uint32).tobytes()
 
         def encode_words(words: list[str]) -> list[bytes]:
-            return [np.array(e.ids, dtype=np.uint32).tobytes()
-                    for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+            pieces = [split(word) for word in words]
+            known = {piece: encode_piece(piece) for piece in set().union(*pieces)}
+            return [b"".join(map(known.__getitem__, p)) if not any(token in word for token in special) else
+                    np.array(tokenizer.encode(word, add_special_tokens=False).ids, dtype=np.uint32).tobytes()
+                    for word, p in zip(words, pieces, strict=True)]
 
         _ENCODERS[key] = TextEncoder(encode_words)
     return _ENCODERS[key]
