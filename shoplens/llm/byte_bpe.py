@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoplens.llm.text_encoder import WHITE_SPACE, TextEncoder
+from shoplens.llm.text_encoder import WHITE_SPACE, PieceTable, TextEncoder
 from shoplens.llm.words import CHUNK_BYTES
 
 # The published split pattern of the vocabularies in rank-file format; only pieces it matches are merged.
@@ -173,6 +173,7 @@ class ByteBpe:
         self._byte_ids = np.array([self.ranks[bytes([b])] for b in range(256)], dtype=np.int64)
         self._pair_ranks = PairRanks(self.ranks)
         self._split = regex.compile(pattern).findall
+        self._pieces = PieceTable(self._encode_new)
         self.texts = TextEncoder(self._encode_words)
 
     @classmethod
@@ -200,9 +201,12 @@ class ByteBpe:
         return out
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
-        pieces = [[p.encode() for p in self._split(word)] for word in words]
-        known = self.encode_pieces(list(set().union(*pieces)))
-        return [b"".join(map(known.__getitem__, p)) for p in pieces]
+        return self._pieces.join([self._split(word) for word in words])
+
+    def _encode_new(self, pieces: list[str]) -> list[bytes]:
+        data = [piece.encode() for piece in pieces]
+        known = self.encode_pieces(data)
+        return [known[piece] for piece in data]
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
@@ -222,6 +226,15 @@ def _text_runs(column: pa.Array) -> Iterator[tuple[int, list[str]]]:
         yield first, run
 
 
+def _id_lists(column: pa.ListArray) -> Iterator[list[int] | None]:
+    """The ids of each row as a list, by way of one numpy array."""
+    ids = column.flatten().to_numpy(zero_copy_only=False).tolist()
+    at = 0
+    for size in pc.list_value_length(column).to_pylist():
+        yield None if size is None else ids[at: at + size]
+        at += size or 0
+
+
 def encode(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN, id_col: str = "doc_id",
            text_col: str = "text") -> DataFrame:
     """One row per document: its id and ``token_ids``, an array of int.
@@ -262,7 +275,7 @@ def decode(encoded: DataFrame, ranks_path: str, id_col: str = "doc_id") -> DataF
         for batch in batches:
             for first in range(0, len(batch), 256):
                 part = batch.slice(first, 256)
-                texts = [None if ids is None else bpe.decode(ids) for ids in part["token_ids"].to_pylist()]
+                texts = [bpe.decode(ids) if ids is not None else None for ids in _id_lists(part["token_ids"])]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.binary())],
                                                  [*part.schema.names, "decoded"])
 
@@ -270,6 +283,14 @@ def decode(encoded: DataFrame, ranks_path: str, id_col: str = "doc_id") -> DataF
     return source.mapInArrow(run, T.StructType([*source.schema.fields, T.StructField("decoded", T.BinaryType())]))
 
 
+class _Decimals(dict):
+    """The decimal form of each id, made when first asked for."""
+
+    def __missing__(self, number: int) -> str:
+        self[number] = text = str(number)
+        return text
+
+
 def with_digests(decoded: DataFrame) -> DataFrame:
     """Replaces the ids and bytes of ``decode`` by ``n_tokens``, ``ids_sha256`` and ``decoded_sha256``.
 
@@ -279,13 +300,12 @@ def with_digests(decoded: DataFrame) -> DataFrame:
     source = decoded.select(*[c for c in decoded.columns if c not in ("token_ids", "decoded")], "token_ids", "decoded")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decimal = [str(i) for i in range(1 << 16)]
+        decimal = _Decimals()
         for batch in batches:
             joined = []
-            for ids in batch["token_ids"]:
-                ids = ids.values.to_numpy().tolist() if ids.is_valid else []
-                known = not ids or max(ids) < len(decimal)
-                joined.append(sha256(",".join(map(decimal.__getitem__ if known else str, ids)).encode()).hexdigest())
+            for first in range(0, len(batch), 256):
+                for ids in _id_lists(batch["token_ids"].slice(first, 256)):
+                    joined.append(sha256(",".join(map(decimal.__getitem__, ids or ())).encode()).hexdigest())
             yield pa.RecordBatch.from_arrays([
                 *batch.columns[:-2],
                 pc.coalesce(pc.list_value_length(batch["token_ids"]), 0).cast(pa.int64()),

@@ -18,8 +18,9 @@ import numpy as np
 WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _WORDS = re.compile(f" ?[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+(?![^{WHITE_SPACE}])|[{WHITE_SPACE}]+")
 
-# Words kept per worker process; beyond it the collection starts anew, so memory stays bounded.
+# Words and pieces kept per worker process; beyond it the collection starts anew, so memory stays bounded.
 KEPT_WORDS = 1_000_000
+KEPT_PIECES = 600_000
 
 
 class TextEncoder:
@@ -42,3 +43,21 @@ class TextEncoder:
         offsets = np.zeros(len(texts) + 1, dtype=np.int64)
         np.cumsum([len(p) // 4 for p in parts], out=offsets[1:])
         return np.frombuffer(b"".join(parts), dtype=np.uint32), offsets
+
+
+class PieceTable:
+    """The ids of the pieces that words consist of; like words, each distinct piece is encoded once."""
+
+    def __init__(self, encode_pieces: Callable[[list[str]], list[bytes]]):
+        self._encode_pieces = encode_pieces
+        self._known: dict[str, bytes] = {}
+
+    def join(self, words: list[list[str]]) -> list[bytes]:
+        """The ids of words that are given as lists of pieces."""
+        new = set().union(*words).difference(self._known)
+        if len(self._known) + len(new) > KEPT_PIECES:
+            self._known = {}
+            new = set().union(*words)
+        new = list(new)
+        self._known.update(zip(new, self._encode_pieces(new), strict=True))
+        return [b"".join(map(self._known.__getitem__, pieces)) for pieces in words]

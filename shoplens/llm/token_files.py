@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import struct
 import uuid
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,7 +30,7 @@ from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 from shoplens.llm.byte_bpe import SPLIT_PATTERN
-from shoplens.llm.text_encoder import TextEncoder
+from shoplens.llm.text_encoder import PieceTable, TextEncoder
 
 FRAME_BYTES = 1 << 18
 ROWS_AT_ONCE = 512
@@ -129,14 +130,16 @@ def _encoder(definition: str) -> TextEncoder:
 
         def encode_piece(piece: str) -> bytes:
             tokens = model.tokenize(piece.encode().decode("latin-1").translate(letters))
-            return np.array([t.id for t in tokens], dtype=np.uint32).tobytes()
+            return array("I", [t.id for t in tokens]).tobytes()
+
+        pieces = PieceTable(lambda new: list(map(encode_piece, new)))
 
         def encode_words(words: list[str]) -> list[bytes]:
-            pieces = [split(word) for word in words]
-            known = {piece: encode_piece(piece) for piece in set().union(*pieces)}
-            return [b"".join(map(known.__getitem__, p)) if not any(token in word for token in special) else
-                    np.array(tokenizer.encode(word, add_special_tokens=False).ids, dtype=np.uint32).tobytes()
-                    for word, p in zip(words, pieces, strict=True)]
+            out = pieces.join([split(word) for word in words])
+            for k, word in enumerate(words):
+                if any(token in word for token in special):
+                    out[k] = array("I", tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+            return out
 
         _ENCODERS[key] = TextEncoder(encode_words)
     return _ENCODERS[key]
