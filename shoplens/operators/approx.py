@@ -10,10 +10,14 @@ from shoplens.functions import PURCHASE, VIEW, event_date, is_type
 QUARTILES = (0.25, 0.5, 0.75)
 
 
-def approx_daily_active_users(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct users per day and event type (HyperLogLog++, relative error ``rsd``)."""
+def approx_daily_active_users(raw: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct users per day and event type.
+
+    The sketch keeps small groups exactly and has a relative error of about
+    1 / sqrt(2 ** lg_k) beyond that.
+    """
     return raw.groupBy(event_date("event_time").alias("event_date"), "event_type").agg(
-        F.approx_count_distinct("user_id", rsd).cast("bigint").alias("approx_users")
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).cast("bigint").alias("approx_users")
     )
 
 

@@ -2,9 +2,8 @@
 
 A basket is the set of distinct products among one session's clean purchase
 rows. Frequent sets are mined with Spark ML's parallel FP-growth, which
-splits the conditional trees by item across tasks instead of listing every
-pair inside a basket; pair statistics (support, confidence, lift) are then
-joined from the size-one and size-two sets.
+splits the conditional trees by item across tasks. Pairs with their support,
+confidence and lift are counted directly, without mining larger sets.
 """
 
 from __future__ import annotations
@@ -63,31 +62,30 @@ def frequent_itemsets(basket_table: DataFrame, min_baskets: int = MIN_BASKETS,
     )
 
 
-def frequent_pairs(itemsets: DataFrame, basket_count: int) -> DataFrame:
-    """Pairs among the frequent sets with support, both confidences and lift.
+def frequent_pairs(items: DataFrame, min_baskets: int = MIN_BASKETS) -> DataFrame:
+    """Product pairs held by at least ``min_baskets`` baskets, with support, both confidences and lift.
 
-    Every subset of a frequent set is frequent, so both products of a
-    frequent pair have their own basket counts among the size-one sets.
+    ``items`` holds distinct (user_session, product_id) rows. Products in
+    fewer baskets than the threshold cannot be part of a frequent pair and
+    are dropped first; the pairs of each basket are then counted, with
+    partial counts before the shuffle. Larger sets are never built.
     """
-    singles = itemsets.filter(F.col("itemset_size") == 1).select(
-        F.col("itemset")[0].alias("_p"), F.col("support_count").alias("_n")
-    )
-    pairs = itemsets.filter(F.col("itemset_size") == 2).select(
-        F.col("itemset")[0].alias("product_a"),
-        F.col("itemset")[1].alias("product_b"),
-        F.col("support_count").alias("pair_baskets"),
-    )
-    a = singles.select(F.col("_p").alias("product_a"), F.col("_n").alias("_na"))
-    b = singles.select(F.col("_p").alias("product_b"), F.col("_n").alias("_nb"))
-    total = F.lit(float(basket_count))
-    joined = pairs.join(a, "product_a").join(b, "product_b")
+    n_baskets = items.select("user_session").distinct().count()
+    singles = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_baskets)
+    sets = items.join(singles, "product_id").groupBy("user_session").agg(
+        F.array_sort(F.collect_list(F.struct("product_id", "n"))).alias("s"))
+    firsts = sets.select("s", F.posexplode("s").alias("at", "a"))
+    pairs = firsts.select("a", F.explode(F.slice("s", F.col("at") + 2, F.size("s"))).alias("b"))
+    counts = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("pair_baskets")).filter(
+        F.col("pair_baskets") >= min_baskets)
+    total = F.lit(float(n_baskets))
     support = F.col("pair_baskets") / total
-    return joined.select(
-        "product_a",
-        "product_b",
+    return counts.select(
+        F.col("a.product_id").alias("product_a"),
+        F.col("b.product_id").alias("product_b"),
         F.col("pair_baskets").cast("bigint"),
         support.cast("double").alias("support"),
-        (F.col("pair_baskets") / F.col("_na")).cast("double").alias("confidence_a_b"),
-        (F.col("pair_baskets") / F.col("_nb")).cast("double").alias("confidence_b_a"),
-        (support / ((F.col("_na") / total) * (F.col("_nb") / total))).cast("double").alias("lift"),
+        (F.col("pair_baskets") / F.col("a.n")).cast("double").alias("confidence_a_b"),
+        (F.col("pair_baskets") / F.col("b.n")).cast("double").alias("confidence_b_a"),
+        (support / ((F.col("a.n") / total) * (F.col("b.n") / total))).cast("double").alias("lift"),
     )

@@ -1,5 +1,5 @@
 WITH d AS (
-  SELECT (w.total_avg_price - w.weekly_avg_price) / w.total_avg_price AS depth
+  SELECT ROUND((w.total_avg_price - w.weekly_avg_price) / w.total_avg_price, 9) AS depth
   FROM seg s JOIN weekly w
     ON s.product_id = w.product_id AND CAST(date_trunc('week', CAST(s.event_time AS DATE)) AS DATE) = w.week_start_date
   WHERE s.event_type = 'purchase' AND s.price IS NOT NULL),

@@ -179,7 +179,9 @@ def discount_depth_distribution(seg: DataFrame, weekly: DataFrame,
         .groupBy("product_id", week_start(F.to_date("event_time")).alias("week_start_date"))
         .agg(F.count(F.lit(1)).alias("_rows"))
     )
-    depth = counts.join(weekly, ["product_id", "week_start_date"]).select("_rows", discount_depth().alias("_d"))
+    # Means of equal prices differ in their last digits: nine places keep a constant price at a depth of zero.
+    depth = counts.join(weekly, ["product_id", "week_start_date"]).select(
+        "_rows", F.round(discount_depth(), 9).alias("_d"))
     per = depth.groupBy(ladder_order("_d", buckets).alias("bucket_order"), ladder("_d", buckets, overflow).alias(
         "depth_bucket"
     )).agg(F.sum("_rows").alias("purchase_count"))

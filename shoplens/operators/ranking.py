@@ -74,10 +74,23 @@ def tile_of(pos: Column, total: Column, tiles: int) -> Column:
 
 
 def ntile(df: DataFrame, order: Sequence[Column], tiles: int, out_col: str,
-          partitions: int | None = None) -> DataFrame:
-    """Adds ``out_col`` = NTILE(tiles) OVER (ORDER BY order), computed in parallel."""
-    ranked = global_positions(df, order, "_pos", "_n", partitions)
-    return ranked.withColumn(out_col, tile_of(F.col("_pos"), F.col("_n"), tiles)).drop("_pos", "_n")
+          partitions: int | None = None, by: str | None = None) -> DataFrame:
+    """Adds ``out_col`` = NTILE(tiles) OVER (PARTITION BY by ORDER BY order), computed in parallel.
+
+    ``by`` is for a column of few values, such as the month of a snapshot:
+    the whole table is sorted once by it and ``order``, and each group's
+    positions count from the rows of the groups before it.
+    """
+    if by is None:
+        ranked = global_positions(df, order, "_pos", "_n", partitions)
+        return ranked.withColumn(out_col, tile_of(F.col("_pos"), F.col("_n"), tiles)).drop("_pos", "_n")
+    ranked = global_positions(df, [F.col(by).asc(), *order], "_pos", "_all", partitions)
+    sizes = ranked.groupBy(by).agg(F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.orderBy(by).rowsBetween(Window.unboundedPreceding, -1))
+    groups = sizes.select(by, "_n", F.coalesce(before, F.lit(0)).alias("_before"))
+    tile = tile_of(F.col("_pos") - F.col("_before"), F.col("_n"), tiles)
+    # One row per value of ``by``.
+    return ranked.join(F.broadcast(groups), by).withColumn(out_col, tile).drop("_pos", "_all", "_n", "_before")
 
 
 def percent_rank_small_domain(df: DataFrame, value: str, out_col: str, by: str | None = None) -> DataFrame:

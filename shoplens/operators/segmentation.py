@@ -58,13 +58,8 @@ def rfm_metrics(members: DataFrame, as_of: dt.date | None = None, min_purchases:
     )
 
 
-SINGLE_TASK_USERS = 2_000_000
-"""Up to this many members, one task sorts them faster than a distributed ranking."""
-
-
 def rfm_scores(metrics: DataFrame, tiles: int = 5, weights: Sequence[int] = (2, 4, 4),
-               partitions: int | None = None, single_task_users: int = SINGLE_TASK_USERS,
-               by: str | None = None) -> DataFrame:
+               partitions: int | None = None, by: str | None = None) -> DataFrame:
     """Adds equal-count tiles per metric and their weighted sum.
 
     ``r_score`` orders by recency descending, ``f_score`` and ``m_score`` by
@@ -72,14 +67,10 @@ def rfm_scores(metrics: DataFrame, tiles: int = 5, weights: Sequence[int] = (2,
     so a higher tile is always better and equal users are split
     deterministically.
 
-    The member count is checked first: up to ``single_task_users`` the three
-    ``ntile`` windows run in one task; beyond it each tiling is a distributed
-    range sort (see :mod:`shoplens.operators.ranking`), so no task ever holds
-    an unbounded number of users. Both give identical tiles.
-
-    With ``by`` the tiles are computed within each group of that column (one
-    task per group); the caller checks that no group exceeds
-    ``single_task_users``.
+    Each tiling is a distributed range sort (see
+    :mod:`shoplens.operators.ranking`), so no task holds an unbounded number
+    of users. With ``by``, a column of few values, the tiles are computed
+    within each of its groups.
     """
     uid = F.col("user_id").asc()
     orders = {
@@ -87,18 +78,9 @@ def rfm_scores(metrics: DataFrame, tiles: int = 5, weights: Sequence[int] = (2,
         "f_score": [F.col("frequency").asc(), uid],
         "m_score": [F.col("monetary").asc(), uid],
     }
-    if by is not None:
-        scored = metrics.select(
-            "*", *[F.ntile(tiles).over(Window.partitionBy(by).orderBy(*o)).alias(name) for name, o in orders.items()]
-        )
-    elif metrics.count() <= single_task_users:
-        scored = metrics.select(
-            "*", *[F.ntile(tiles).over(Window.orderBy(*o)).alias(name) for name, o in orders.items()]
-        )
-    else:
-        scored = metrics
-        for name, o in orders.items():
-            scored = ntile(scored, o, tiles, name, partitions)
+    scored = metrics
+    for name, o in orders.items():
+        scored = ntile(scored, o, tiles, name, partitions, by)
     wr, wf, wm = weights
     weighted = F.col("r_score") * wr + F.col("f_score") * wf + F.col("m_score") * wm
     return scored.select(
@@ -128,9 +110,9 @@ def rfm_tiers(scores: DataFrame, cutoffs: Sequence[float] = (0.10, 0.40), by: st
 
 def user_rfm_tiers(members: DataFrame, as_of: dt.date | None = None, tiles: int = 5,
                    weights: Sequence[int] = (2, 4, 4), cutoffs: Sequence[float] = (0.10, 0.40),
-                   partitions: int | None = None, single_task_users: int = SINGLE_TASK_USERS) -> DataFrame:
+                   partitions: int | None = None) -> DataFrame:
     """One row per member: metrics, the three scores, weighted score, rank and tier."""
-    scores = rfm_scores(rfm_metrics(members, as_of), tiles, weights, partitions, single_task_users)
+    scores = rfm_scores(rfm_metrics(members, as_of), tiles, weights, partitions)
     tiers = rfm_tiers(scores, cutoffs)
     return tiers.select(*TIER_COLUMNS)
 
@@ -169,12 +151,16 @@ def rfm_metric_ranges(metrics: DataFrame) -> DataFrame:
     )
 
 
-def segment_revenue(seg: DataFrame) -> DataFrame:
-    """Per tier: members, purchase rows, revenue, revenue share and revenue per user."""
-    per = seg.groupBy("user_segment").agg(
-        F.count_distinct("user_id").alias("user_count"),
-        count_where(is_type(PURCHASE)).alias("total_sales_volume"),
-        money_sum("price", is_type(PURCHASE)).alias("total_revenue"),
+def segment_revenue(tiers: DataFrame) -> DataFrame:
+    """Per tier: members, purchase rows, revenue, revenue share and revenue per user.
+
+    ``tiers`` has one row per member with its purchase rows and spend, so
+    the events need not be read again.
+    """
+    per = tiers.groupBy("user_segment").agg(
+        F.count(F.lit(1)).alias("user_count"),
+        F.sum("frequency").alias("total_sales_volume"),
+        F.sum("monetary").alias("total_revenue"),
     )
     # At most three tier rows: the grand-total windows are tiny.
     everyone = Window.partitionBy()

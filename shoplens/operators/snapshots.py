@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions import PURCHASE, count_where, is_type, money_sum
-from shoplens.operators.segmentation import SINGLE_TASK_USERS, rfm_scores, rfm_tiers
+from shoplens.operators.segmentation import rfm_scores, rfm_tiers
 
 SNAPSHOT_COLUMNS = ["snapshot_month", "user_id", "weighted_score", "user_segment"]
 
@@ -106,33 +106,17 @@ def snapshot_metrics(reduced: DataFrame, months: Sequence[int], min_purchases: i
 
 def monthly_rfm_snapshots(raw: DataFrame, months: Sequence[str], tiles: int = 5,
                           weights: Sequence[int] = (2, 4, 4), cutoffs: Sequence[float] = (0.10, 0.40),
-                          min_purchases: int = 2, single_task_users: int = SINGLE_TASK_USERS) -> DataFrame:
+                          min_purchases: int = 2) -> DataFrame:
     """Member tiers as of the end of each month in ``months`` (``'yyyy-MM'`` labels).
 
-    The reduced per-snapshot metrics are checkpointed once. When every
-    snapshot's member count is within ``single_task_users`` all snapshots
-    are scored together, one window task per snapshot; otherwise each
-    snapshot is scored on its own slice with the distributed ranking.
+    The reduced per-snapshot metrics are checkpointed once and all snapshots
+    are scored together, each within its own month.
     """
     index = [parse_month(m) for m in months]
     metrics = snapshot_metrics(session_months(raw, max(index)), index, min_purchases).checkpoint(eager=True)
     label = F.create_map(*[x for m in index for x in (F.lit(m), F.lit(month_label(m)))])
-    # One row per snapshot month reaches the driver.
-    largest = metrics.groupBy("snapshot").count().agg(F.max("count")).first()[0] or 0
-    if largest <= single_task_users:
-        tiers = rfm_tiers(rfm_scores(metrics, tiles, weights, by="snapshot"), cutoffs, by="snapshot")
-        return tiers.select(label[F.col("snapshot")].alias("snapshot_month"), "user_id", "weighted_score",
-                            "user_segment")
-    parts = []
-    for m in index:
-        one = metrics.filter(F.col("snapshot") == m).drop("snapshot")
-        tiers = rfm_tiers(rfm_scores(one, tiles, weights, None, single_task_users), cutoffs)
-        parts.append(tiers.select(F.lit(month_label(m)).alias("snapshot_month"), "user_id",
-                                  "weighted_score", "user_segment"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    tiers = rfm_tiers(rfm_scores(metrics, tiles, weights, by="snapshot"), cutoffs, by="snapshot")
+    return tiers.select(label[F.col("snapshot")].alias("snapshot_month"), "user_id", "weighted_score", "user_segment")
 
 
 def tier_transitions(snapshots: DataFrame, months: Sequence[str]) -> DataFrame:

@@ -62,9 +62,12 @@ def price_status_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.price_status_audit(_raw(spark, data_dir))
 
 
-def build_clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Writes the clean table (partitioned by event date, failing if it exists) and returns it."""
-    folder = new_run_folder(spark, "clean")
+def build_clean_events(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Writes the clean table (partitioned by event date, failing if it exists) to ``folder`` and returns it.
+
+    Here and in the other table builds, a fresh folder is taken if none is named.
+    """
+    folder = folder or new_run_folder(spark, "clean")
     return pipeline.save_and_reload(spark, quality.clean_events(_raw(spark, data_dir)), f"{folder}/clean_events",
                                     "errorifexists")
 
@@ -95,9 +98,9 @@ def session_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.session_coverage(_raw(spark, data_dir))
 
 
-def build_member_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_member_events(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Writes the member table (partitioned by event date, replaced whole) and returns it."""
-    folder = new_run_folder(spark, "members")
+    folder = folder or new_run_folder(spark, "members")
     return pipeline.save_and_reload(spark, _members(spark, data_dir), f"{folder}/member_events", "overwrite")
 
 
@@ -119,15 +122,15 @@ def rfm_metric_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return segmentation.rfm_metric_ranges(segmentation.rfm_metrics(_members(spark, data_dir)))
 
 
-def build_segmented_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_segmented_events(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Builds clean, member and tiered tables in order and returns the tiered one."""
-    folder = new_run_folder(spark, "tiering")
+    folder = folder or new_run_folder(spark, "tiering")
     return pipeline.build_tables(spark, _raw(spark, data_dir), folder).seg
 
 
 def segment_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Members, purchase volume, revenue, revenue share and revenue per user of each tier."""
-    return segmentation.segment_revenue(_seg(spark, data_dir))
+    return segmentation.segment_revenue(_tiering(spark, data_dir).tiers)
 
 
 def monthly_activation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -239,9 +242,10 @@ def segment_order_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """One profile row per tier with shares, order economics and gaps to Gold."""
-    seg = _seg(spark, data_dir)
+    tiering = _tiering(spark, data_dir)
+    seg = tiering.seg
     kpis = orders.segment_order_kpis(orders.customer_order_metrics(orders.session_orders(seg)), seg)
-    return orders.segment_profile(segmentation.segment_revenue(seg), kpis)
+    return orders.segment_profile(segmentation.segment_revenue(tiering.tiers), kpis)
 
 
 def repeat_purchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -456,9 +460,8 @@ def frequent_itemsets(spark: SparkSession, data_dir: str, min_baskets: int = bas
 
 def frequent_product_pairs(spark: SparkSession, data_dir: str, min_baskets: int = baskets.MIN_BASKETS) -> DataFrame:
     """Product pairs in at least ``min_baskets`` baskets with support, confidence and lift."""
-    table = _basket_table(spark, data_dir)
-    sets = baskets.frequent_itemsets(table, min_baskets).filter("itemset_size <= 2")
-    return baskets.frequent_pairs(sets, table.count())
+    ensure_checkpoint_dir(spark)
+    return baskets.frequent_pairs(baskets.basket_items(_clean(spark, data_dir)).checkpoint(eager=True), min_baskets)
 
 
 def co_purchase_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -515,7 +518,7 @@ def rfm_kmeans_segments(spark: SparkSession, data_dir: str, k: int = 3) -> DataF
 
 
 def purchase_propensity_model(spark: SparkSession, data_dir: str, minutes: int = 5) -> DataFrame:
-    """Held-out sessions scored for purchase likelihood from their first minutes."""
+    """Sessions without a purchase in their first minutes, scored for buying later by what they did in them."""
     scored, _ = models.purchase_propensity(_clean(spark, data_dir), minutes)
     return scored
 

@@ -166,7 +166,8 @@ def upsert_profiles(spark: SparkSession, profiles: DataFrame, folder: str, run_f
     """
     table = f"{folder}/profiles"
     incoming = profiles.select(*PROFILE_COLUMNS, _bucket(buckets).alias("bucket"))
-    if not path_exists(spark, table):
+    # A first build that stopped half way has no success marker and is done again.
+    if not path_exists(spark, f"{table}/_SUCCESS"):
         incoming.withColumn("updated_in_run", F.lit(run)).write.mode("overwrite").partitionBy("bucket").parquet(table)
         return read_profiles(spark, table)
 

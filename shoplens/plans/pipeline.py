@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators.quality import clean_events, repeat_buyer_events
 from shoplens.operators.segmentation import (
-    SINGLE_TASK_USERS,
     TIER_COLUMNS,
     rfm_metrics,
     rfm_scores,
@@ -36,7 +35,6 @@ class TieringSettings:
     cutoffs: tuple[float, float] = (0.10, 0.40)
     as_of: dt.date | None = None
     partitions: int | None = None
-    single_task_users: int = SINGLE_TASK_USERS
 
 
 @dataclass
@@ -52,10 +50,8 @@ class Tiering:
 
 def member_tiers(members: DataFrame, settings: TieringSettings = TieringSettings()) -> DataFrame:
     """``user_rfm_tiers`` with the given settings."""
-    return user_rfm_tiers(
-        members, settings.as_of, settings.tiles, settings.weights, settings.cutoffs, settings.partitions,
-        settings.single_task_users,
-    )
+    return user_rfm_tiers(members, settings.as_of, settings.tiles, settings.weights, settings.cutoffs,
+                          settings.partitions)
 
 
 def tiers_from_clean(clean: DataFrame, settings: TieringSettings = TieringSettings()) -> DataFrame:
@@ -70,7 +66,7 @@ def tiers_from_clean(clean: DataFrame, settings: TieringSettings = TieringSettin
     # The per-user table is written once: the member count, the three tilings
     # and the rank histogram then read it instead of rescanning the events.
     metrics = rfm_metrics(clean, settings.as_of, min_purchases=settings.min_purchases).checkpoint(eager=True)
-    scores = rfm_scores(metrics, settings.tiles, settings.weights, settings.partitions, settings.single_task_users)
+    scores = rfm_scores(metrics, settings.tiles, settings.weights, settings.partitions)
     tiers = rfm_tiers(scores, settings.cutoffs)
     return tiers.select(*TIER_COLUMNS)
 
@@ -89,12 +85,11 @@ def build_tables(spark: SparkSession, raw: DataFrame, folder: str,
                  settings: TieringSettings = TieringSettings()) -> Tiering:
     """Writes clean, member and tiered tables under ``folder`` and returns them read back.
 
-    The clean table is created once and fails if it exists; the member and
-    tiered tables are replaced whole on each run. All three are partitioned
-    by ``event_date``.
+    All three are replaced whole on each run, so a rerun into the same folder
+    ends with the same tables, and are partitioned by ``event_date``.
     """
     clean_path, members_path, seg_path = (f"{folder}/{n}" for n in ("clean_events", "member_events", "segmented_events"))
-    clean = save_and_reload(spark, clean_events(raw), clean_path, "errorifexists")
+    clean = save_and_reload(spark, clean_events(raw), clean_path, "overwrite")
     members = save_and_reload(spark, repeat_buyer_events(clean, settings.min_purchases), members_path, "overwrite")
     tiers = member_tiers(members, settings)
     seg = save_and_reload(spark, segmented_events(members, tiers), seg_path, "overwrite")

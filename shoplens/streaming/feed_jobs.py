@@ -74,13 +74,14 @@ class FeedTables:
         return f"{self.root}/results/{name}"
 
 
-def read_feed_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
-                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """The feed as a streaming DataFrame with the declared message schema."""
-    reader = spark.readStream.schema(FEED_SCHEMA).option("pathGlobFilter", file_glob)
+def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The feed at ``path``, one Parquet file or a folder of them, as a stream with the declared message schema."""
+    reader = spark.readStream.schema(FEED_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    # The file source takes a single file only by way of a pattern; this one matches the path itself.
+    folder, _, name = path.rstrip("/").rpartition("/")
+    return reader.parquet(f"{folder}/{{{name}}}")
 
 
 def _overwrite_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -122,8 +123,15 @@ def run_ingest(spark: SparkSession, feed: DataFrame, tables: FeedTables) -> None
 
 
 def read_events(spark: SparkSession, tables: FeedTables) -> DataFrame:
-    """The deduplicated event table, batch-read."""
-    return spark.read.schema(EVENT_TABLE_SCHEMA).parquet(tables.events)
+    """The deduplicated event table, batch-read.
+
+    A copy that a later micro-batch delivered may have arrived earlier, so
+    ``first_arrived_at`` is taken over all copies in the message log.
+    """
+    events = spark.read.schema(EVENT_TABLE_SCHEMA).parquet(tables.events)
+    arrivals = read_message_log(spark, tables).filter("valid").groupBy("event_key").agg(
+        F.min("arrived_at").alias("first_arrived_at"))
+    return events.drop("first_arrived_at").join(arrivals, "event_key").select(*events.columns)
 
 
 def read_message_log(spark: SparkSession, tables: FeedTables) -> DataFrame:

@@ -21,7 +21,7 @@ FEED_FILE = "event_feed.parquet"
 def ingest(spark: SparkSession, data_dir: str, tables: fj.FeedTables | None = None) -> fj.FeedTables:
     """Streams the feed of ``data_dir`` into the event table of ``tables`` (a fresh run folder by default)."""
     tables = tables or fj.FeedTables(new_run_folder(spark, "feed"))
-    fj.run_ingest(spark, fj.read_feed_stream(spark, data_dir, FEED_FILE), tables)
+    fj.run_ingest(spark, fj.read_feed_stream(spark, f"{data_dir}/{FEED_FILE}"), tables)
     return tables
 
 

@@ -135,3 +135,12 @@ def test_components_of_a_long_chain_and_isolated_nodes(spark):
     got = {r.id: (r.component_id, r.component_size) for r in graph.connected_components(node_df, edge_df).collect()}
     expected = union_find(set(nodes), [e for e in edges if e[0] != e[1]])
     assert got == expected
+
+
+def test_pairs_of_baskets_that_share_many_products(spark):
+    from shoplens.operators.baskets import frequent_pairs
+
+    rows = [(f"s{b}", p) for b in range(12) for p in range(18)]
+    got = frequent_pairs(spark.createDataFrame(rows, "user_session string, product_id long")).collect()
+    assert len(got) == 153
+    assert {(r.pair_baskets, r.support, r.lift) for r in got} == {(12, 1.0, 1.0)}

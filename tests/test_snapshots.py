@@ -64,13 +64,16 @@ def test_transitions_count_moves_between_snapshots(spark, data_root, expected, f
     assert got == dict(want)
 
 
-def test_distributed_scoring_gives_the_same_snapshots(spark, data_root, expected):
-    from shoplens.operators import snapshots
-    from shoplens.sources.events import read_shop_events
-
-    raw = read_shop_events(spark, os.path.join(data_root, "odd"))
-    df = snapshots.monthly_rfm_snapshots(raw, MONTHS, single_task_users=0)
-    got: dict[str, dict] = {m: {} for m in MONTHS}
-    for r in df.collect():
-        got[r.snapshot_month][r.user_id] = (r.weighted_score, r.user_segment)
-    assert got == expected["odd"]
+@pytest.mark.parametrize("members", [1, 3, 12])
+def test_tiles_per_month_match_a_plain_window(spark, members):
+    # Made-up metrics with many ties, fewer members than tiles, and a month with a single member.
+    from shoplens.operators.segmentation import rfm_scores
+
+    rows = [(m, u, u % 3, u % 2, u % 4) for m in (1, 2) for u in range(members if m == 1 else 1)]
+    df = spark.createDataFrame(rows, "snapshot int, user_id long, recency int, frequency long, monetary long")
+    got = {(r.snapshot, r.user_id): (r.r_score, r.f_score, r.m_score) for r in rfm_scores(df, by="snapshot").collect()}
+    df.createOrReplaceTempView("metrics")
+    tile = "ntile(5) OVER (PARTITION BY snapshot ORDER BY {}, user_id)"
+    want = spark.sql(f"SELECT snapshot, user_id, {tile.format('recency DESC')}, {tile.format('frequency')}, "
+                     f"{tile.format('monetary')} FROM metrics").collect()
+    assert got == {(r[0], r[1]): tuple(r[2:]) for r in want}
