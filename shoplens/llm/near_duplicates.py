@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -141,6 +141,11 @@ def _candidate_clusters(prints: DataFrame) -> DataFrame:
         F.ceil(F.col("component_size") / BLOCK_DOCS).cast("int").alias("blocks")).checkpoint()
 
 
+def _group(rows: DataFrame, *columns: str) -> GroupedData:
+    """Groups by the columns as one key: rows that a join has dealt out by the first would otherwise stay together."""
+    return rows.groupBy(F.struct(*columns).alias("group"))
+
+
 def _block(n_blocks: str) -> F.Column:
     return F.pmod(F.xxhash64("id"), F.col(n_blocks)).cast("int")
 
@@ -155,7 +160,7 @@ def _verified_links(sets: DataFrame, min_percent: int, id_type: T.DataType) -> D
     placed = sets.select("id", "cluster", "shingles", _block("blocks").alias("block")).unionByName(
         large.join(hubs, "id").select(
             "id", "cluster", "shingles", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")))
-    first = placed.groupBy("cluster", "block").applyInArrow(find, schema).checkpoint()
+    first = _group(placed, "cluster", "block").applyInArrow(find, schema).checkpoint()
 
     parts = connected_components(large.select("id"), first, "id")
     joined = large.select("id", "cluster", "blocks").join(parts, "id").checkpoint()
@@ -170,7 +175,7 @@ def _verified_links(sets: DataFrame, min_percent: int, id_type: T.DataType) -> D
     of_all = large.join(rest_blocks, "cluster").select(
         "id", "cluster", "shingles", F.explode(F.sequence(F.lit(0), F.col("rest_blocks") - 1)).alias("rest_block"),
         _block("blocks").alias("block"))
-    second = of_rest.unionByName(of_all).groupBy("cluster", "rest_block", "block").applyInArrow(find, schema)
+    second = _group(of_rest.unionByName(of_all), "cluster", "rest_block", "block").applyInArrow(find, schema)
     return first.unionByName(second).distinct().checkpoint()
 
 
