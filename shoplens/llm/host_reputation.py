@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.plans.storage import ensure_checkpoint_dir
+
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # Common public suffixes of two labels; below any other last label, domains are registered directly.
 TWO_LABEL_SUFFIXES = ("ac.uk", "co.jp", "co.kr", "co.nz", "co.uk", "co.za", "com.ar", "com.au", "com.br", "com.cn",
@@ -80,6 +82,7 @@ def host_reputations(outcomes: DataFrame, z: float = 2.0) -> DataFrame:
     empty. The per-host counts are aggregated before anything is joined, so
     a host with a third of all pages costs one row.
     """
+    ensure_checkpoint_dir(outcomes.sparkSession)
     labelled = outcomes.where("host IS NOT NULL AND good IS NOT NULL")
     hosts = labelled.groupBy("host").agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("good").cast("int")).alias("good"))
     domain, suffix = _levels(F.col("host"))
