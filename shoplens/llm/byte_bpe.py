@@ -35,6 +35,10 @@ NO_PAIR = 1 << 40
 LONG_PIECE = 64
 PIECES_IN_STEP = 8192
 
+# Encoding, decoding and digests run in Python processes side by side, so the encoder keeps fewer words than it could.
+KEPT_WORDS = 400_000
+KEPT_PIECES = 300_000
+
 
 def read_ranks(content: bytes) -> dict[bytes, int]:
     """The token ranks of a rank file: one base64 token and its rank per line."""
@@ -161,20 +165,17 @@ def merge_pieces(pieces: list[bytes], bytes_to_ids: np.ndarray, pair_ranks: Pair
 
 
 class ByteBpe:
-    """Encoder and decoder for one vocabulary, kept by each worker process."""
+    """Encoder for one vocabulary, kept by each worker process."""
 
     _loaded: dict[int, ByteBpe] = {}
 
     def __init__(self, content: bytes, pattern: str):
         self.ranks = read_ranks(content)
-        self.tokens = [b""] * (max(self.ranks.values(), default=-1) + 1)
-        for token, rank in self.ranks.items():
-            self.tokens[rank] = token
         self._byte_ids = np.array([self.ranks[bytes([b])] for b in range(256)], dtype=np.int64)
         self._pair_ranks = PairRanks(self.ranks)
         self._split = regex.compile(pattern).findall
-        self._pieces = PieceTable(self._encode_new)
-        self.texts = TextEncoder(self._encode_words)
+        self._pieces = PieceTable(self._encode_new, KEPT_PIECES)
+        self.texts = TextEncoder(self._encode_words, KEPT_WORDS)
 
     @classmethod
     def load(cls, content: bytes, pattern: str = SPLIT_PATTERN) -> ByteBpe:
@@ -208,9 +209,6 @@ class ByteBpe:
         known = self.encode_pieces(data)
         return [known[piece] for piece in data]
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
-
 
 def _text_runs(column: pa.Array) -> Iterator[tuple[int, list[str]]]:
     """The texts of a column in runs of bounded size, each with its first row; null counts as empty."""
@@ -271,11 +269,12 @@ def decode(encoded: DataFrame, ranks_path: str, id_col: str = "doc_id") -> DataF
         vocabulary = spark.sparkContext.broadcast(file.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = ByteBpe.load(vocabulary.value)
+        tokens = {rank: token for token, rank in read_ranks(vocabulary.value).items()}
         for batch in batches:
             for first in range(0, len(batch), 256):
                 part = batch.slice(first, 256)
-                texts = [bpe.decode(ids) if ids is not None else None for ids in _id_lists(part["token_ids"])]
+                texts = [b"".join(map(tokens.__getitem__, ids)) if ids is not None else None
+                         for ids in _id_lists(part["token_ids"])]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.binary())],
                                                  [*part.schema.names, "decoded"])
 

@@ -26,15 +26,16 @@ KEPT_PIECES = 600_000
 class TextEncoder:
     """Turns texts into token ids with ``encode_words``, which gets distinct words and returns ids as uint32 bytes."""
 
-    def __init__(self, encode_words: Callable[[list[str]], list[bytes]]):
+    def __init__(self, encode_words: Callable[[list[str]], list[bytes]], kept_words: int = KEPT_WORDS):
         self._encode_words = encode_words
+        self._kept_words = kept_words
         self._known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where each text's ids begin (one more entry than texts)."""
         words = [_WORDS.findall(text) for text in texts]
         new = set().union(*words).difference(self._known)
-        if len(self._known) + len(new) > KEPT_WORDS:
+        if len(self._known) + len(new) > self._kept_words:
             self._known = {}
             new = set().union(*words)
         new = list(new)
@@ -48,14 +49,15 @@ class TextEncoder:
 class PieceTable:
     """The ids of the pieces that words consist of; like words, each distinct piece is encoded once."""
 
-    def __init__(self, encode_pieces: Callable[[list[str]], list[bytes]]):
+    def __init__(self, encode_pieces: Callable[[list[str]], list[bytes]], kept_pieces: int = KEPT_PIECES):
         self._encode_pieces = encode_pieces
+        self._kept_pieces = kept_pieces
         self._known: dict[str, bytes] = {}
 
     def join(self, words: list[list[str]]) -> list[bytes]:
         """The ids of words that are given as lists of pieces."""
         new = set().union(*words).difference(self._known)
-        if len(self._known) + len(new) > KEPT_PIECES:
+        if len(self._known) + len(new) > self._kept_pieces:
             self._known = {}
             new = set().union(*words)
         new = list(new)
