@@ -31,13 +31,14 @@ def _micros(ts: str) -> F.Column:
 
 def activity_buckets(events: DataFrame, gap_seconds: int = 1800, key: str = "user_id",
                      ts: str = "event_time") -> DataFrame:
-    """Per (key, bucket): first and last event time and the row counts needed downstream."""
+    """Per (key, bucket): first and last event time, rows, purchases and their revenue (null without any)."""
     width = gap_seconds * 1_000_000
     return events.groupBy(key, F.floor(_micros(ts) / width).alias("_b")).agg(
         F.min(ts).alias("_first"),
         F.max(ts).alias("_last"),
         F.count(F.lit(1)).alias("_rows"),
         count_where(is_type(PURCHASE)).alias("_purchases"),
+        F.sum(F.when(is_type(PURCHASE), F.col("price"))).alias("_revenue"),
     )
 
 

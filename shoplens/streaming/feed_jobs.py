@@ -10,24 +10,25 @@ Two stages, each a restartable streaming query with its own checkpoint:
    an anti join on (event date, payload hash) against the table itself, so
    the deduplication state is the table, not an ever-growing state store.
 2. **Stateful reports** read the deduplicated event table as a stream and
-   keep their running state in Spark's state store. Nothing is dropped for
-   lateness: a late event updates its hour, session or window whenever it
-   arrives. Each micro-batch writes the updated rows under its batch id; the
-   result is, per key, the row of the latest batch.
+   keep running sums in Spark's state store, keyed finely (by user, moment or
+   half hour) so that every state row has a fixed size, however active an
+   hour, a session or a user is. Nothing is dropped for lateness: a late event
+   updates its row whenever it arrives. Each micro-batch writes the updated
+   rows under its batch id; a reader takes the latest row of each key and
+   rolls these up to the report.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shoplens.functions import CART, PURCHASE, is_type
+from shoplens.operators.sessions import sessionize_buckets
 from shoplens.plans.storage import path_exists
 from shoplens.sources.feed import FEED_SCHEMA, distinct_events, parse_feed
 
@@ -104,7 +105,10 @@ def ingest_batch(tables: FeedTables) -> Callable[[DataFrame, int], None]:
                 tables.quarantine, batch_id)
             events = distinct_events(parsed)
             if path_exists(spark, tables.events):
-                known = spark.read.schema(EVENT_TABLE_SCHEMA).parquet(tables.events).select("event_date", "event_key")
+                # At most one value per calendar day; only these partitions of the table can hold copies.
+                dates = [row.event_date for row in events.select("event_date").distinct().collect()]
+                known = spark.read.schema(EVENT_TABLE_SCHEMA).parquet(tables.events).filter(
+                    F.col("event_date").isin(dates)).select("event_date", "event_key")
                 events = events.join(known, ["event_date", "event_key"], "left_anti")
             (events.select(*[f.name for f in EVENT_TABLE_SCHEMA.fields])
                    .write.mode("append").partitionBy("event_date").parquet(tables.events))
@@ -153,226 +157,101 @@ def _versioned_sink(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def run_stateful(stream: DataFrame, tables: FeedTables, name: str) -> None:
-    """Runs an update-mode stateful query into the versioned result folder ``name``."""
-    query = (stream.writeStream.outputMode("update").foreachBatch(_versioned_sink(tables.result(name)))
+def run_stateful(state: DataFrame, tables: FeedTables, name: str, keys: list[str]) -> DataFrame:
+    """Runs the update-mode query ``state`` over everything available and returns the latest row of each key."""
+    query = (state.writeStream.outputMode("update").foreachBatch(_versioned_sink(tables.result(name)))
              .option("checkpointLocation", tables.checkpoint(name))
              .trigger(availableNow=True).start())
     query.awaitTermination()
-
-
-def latest_rows(spark: SparkSession, path: str, keys: list[str], schema: T.StructType) -> DataFrame:
-    """Per key, the row written by the latest micro-batch."""
-    full = T.StructType(schema.fields + [T.StructField("_version", T.LongType())])
-    rows = spark.read.schema(full).parquet(path)
-    value_cols = [c for c in schema.fieldNames() if c not in keys]
-    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*value_cols), "_version").alias("_row"))
-    return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in value_cols]).select(*schema.fieldNames())
-
-
-def latest_groups(spark: SparkSession, path: str, group: str, schema: T.StructType) -> DataFrame:
-    """All rows of each group as written by the group's latest micro-batch."""
-    full = T.StructType(schema.fields + [T.StructField("_version", T.LongType())])
-    rows = spark.read.schema(full).parquet(path)
-    newest = rows.groupBy(group).agg(F.max("_version").alias("_version"))
-    return rows.join(newest, [group, "_version"]).select(*schema.fieldNames())
+    schema = T.StructType([*state.schema.fields, T.StructField("_version", T.LongType())])
+    rows = state.sparkSession.read.schema(schema).parquet(tables.result(name))
+    values = [c for c in state.columns if c not in keys]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "_version").alias("_row"))
+    return latest.select(*keys, "_row.*")
 
 
 # ---------------------------------------------------------------- stateful reports
 
 
-def _purchase_revenue() -> F.Column:
-    return F.coalesce(F.sum(F.when(is_type(PURCHASE), F.col("price"))), F.lit(0).cast("decimal(28,2)"))
+def _total(column: str | F.Column) -> F.Column:
+    return F.coalesce(F.sum(column), F.lit(0)).cast("decimal(28,2)")
 
 
-HOURLY_SCHEMA = T.StructType([
-    T.StructField("window_start", T.TimestampNTZType()), T.StructField("event_type", T.StringType()),
-    T.StructField("events", T.LongType()), T.StructField("users", T.LongType()),
-    T.StructField("revenue", T.DecimalType(28, 2)),
-])
+def _rows(column: str) -> F.Column:
+    return F.sum(column).cast("bigint").alias(column)
 
 
-def hourly_event_counts(events: DataFrame) -> DataFrame:
-    """Events, distinct users and revenue per event-time hour and event type (no watermark: late events count)."""
-    per = events.groupBy(F.window("event_time", "1 hour").alias("w"), "event_type").agg(
-        F.count(F.lit(1)).alias("events"),
-        F.collect_set("user_id").alias("_users"),
-        F.coalesce(F.sum("price"), F.lit(0).cast("decimal(28,2)")).alias("revenue"),
-    )
-    return per.select(
-        F.col("w.start").cast("timestamp_ntz").alias("window_start"),
-        "event_type",
-        F.col("events").cast("bigint"),
-        F.size("_users").cast("bigint").alias("users"),
-        F.col("revenue").cast("decimal(28,2)"),
-    )
+def hourly_user_counts(events: DataFrame) -> DataFrame:
+    """Running events and revenue per event-time hour, event type and user."""
+    per = events.groupBy(F.window("event_time", "1 hour").alias("w"), "event_type", "user_id").agg(
+        F.count(F.lit(1)).alias("events"), _total("price").alias("revenue"))
+    return per.select(F.col("w.start").cast("timestamp_ntz").alias("window_start"), "event_type", "user_id", "events",
+                      "revenue")
 
 
-SESSION_SCHEMA = T.StructType([
-    T.StructField("user_session", T.StringType()), T.StructField("user_count", T.LongType()),
-    T.StructField("session_start", T.TimestampNTZType()), T.StructField("session_end", T.TimestampNTZType()),
-    T.StructField("events", T.LongType()), T.StructField("purchases", T.LongType()),
-    T.StructField("revenue", T.DecimalType(28, 2)),
-])
+def hourly_event_counts(per_user: DataFrame) -> DataFrame:
+    """Events, distinct users and revenue per hour and event type, from ``hourly_user_counts``."""
+    return per_user.groupBy("window_start", "event_type").agg(
+        _rows("events"), F.count("user_id").alias("users"), _total("revenue").alias("revenue"))
 
 
-def session_summaries(events: DataFrame) -> DataFrame:
-    """Per session id: users, first and last event, events, purchases and purchase revenue."""
-    per = events.filter(F.col("user_session").isNotNull()).groupBy("user_session").agg(
-        F.collect_set("user_id").alias("_users"),
+def session_user_summaries(events: DataFrame) -> DataFrame:
+    """Running first and last event, events, purchases and purchase revenue per session id and user."""
+    return events.filter(F.col("user_session").isNotNull()).groupBy("user_session", "user_id").agg(
         F.min("event_time").alias("session_start"),
         F.max("event_time").alias("session_end"),
         F.count(F.lit(1)).alias("events"),
         F.count_if(is_type(PURCHASE)).alias("purchases"),
-        _purchase_revenue().alias("revenue"),
-    )
-    return per.select(
-        "user_session",
-        F.size("_users").cast("bigint").alias("user_count"),
-        "session_start",
-        "session_end",
-        F.col("events").cast("bigint"),
-        F.col("purchases").cast("bigint"),
-        F.col("revenue").cast("decimal(28,2)"),
+        _total(F.when(is_type(PURCHASE), F.col("price"))).alias("revenue"),
     )
 
 
-MATCH_STATE_SCHEMA = T.StructType([
-    T.StructField("user_session", T.StringType()), T.StructField("product_id", T.LongType()),
-    T.StructField("first_cart", T.TimestampNTZType()),
-    T.StructField("purchases", T.ArrayType(T.StructType([
-        T.StructField("t", T.TimestampNTZType()), T.StructField("u", T.LongType())]))),
-])
-
-MATCH_SCHEMA = T.StructType([
-    T.StructField("user_session", T.StringType()), T.StructField("product_id", T.LongType()),
-    T.StructField("user_id", T.LongType()), T.StructField("first_cart", T.TimestampNTZType()),
-    T.StructField("first_purchase", T.TimestampNTZType()), T.StructField("minutes", T.LongType()),
-])
-
-
-def cart_purchase_state(events: DataFrame) -> DataFrame:
-    """Per (session, product): earliest cart time and every purchase (time, user) seen so far."""
-    return events.filter(F.col("user_session").isNotNull() & F.col("event_type").isin(CART, PURCHASE)).groupBy(
-        "user_session", "product_id"
-    ).agg(
-        F.min(F.when(is_type(CART), F.col("event_time"))).alias("first_cart"),
-        F.collect_list(F.when(is_type(PURCHASE), F.struct(F.col("event_time").alias("t"),
-                                                         F.col("user_id").alias("u")))).alias("purchases"),
+def session_summaries(per_user: DataFrame) -> DataFrame:
+    """Per session id: users, first and last event, events, purchases and revenue, from ``session_user_summaries``."""
+    return per_user.groupBy("user_session").agg(
+        F.count("user_id").alias("user_count"),
+        F.min("session_start").alias("session_start"),
+        F.max("session_end").alias("session_end"),
+        _rows("events"),
+        _rows("purchases"),
+        _total("revenue").alias("revenue"),
     )
 
 
-def cart_purchase_matches(state: DataFrame, within_hours: int = 24) -> DataFrame:
-    """The first purchase at or after the first cart, if within ``within_hours``; the smallest buyer on ties."""
-    after = F.filter("purchases", lambda p: p["t"] >= F.col("first_cart"))
-    first = F.array_min(F.transform(after, lambda p: F.struct(p["t"].alias("t"), p["u"].alias("u"))))
-    picked = state.withColumn("_m", F.when(F.col("first_cart").isNotNull(), first))
-    minutes = F.timestamp_diff("MINUTE", F.col("first_cart"), F.col("_m.t"))
-    within = F.timestamp_diff("MICROSECOND", F.col("first_cart"), F.col("_m.t")) <= within_hours * 3_600_000_000
-    return picked.filter(F.col("_m").isNotNull() & within).select(
-        "user_session",
-        "product_id",
-        F.col("_m.u").alias("user_id"),
-        "first_cart",
-        F.col("_m.t").alias("first_purchase"),
-        minutes.cast("bigint").alias("minutes"),
+def cart_purchase_moments(events: DataFrame) -> DataFrame:
+    """Per session, product and event time: whether the product was put in a cart or bought then, and the smallest buyer."""
+    wanted = F.col("user_session").isNotNull() & F.col("event_type").isin(CART, PURCHASE)
+    return events.filter(wanted).groupBy("user_session", "product_id", "event_time").agg(
+        F.max(is_type(CART)).alias("carted"),
+        F.max(is_type(PURCHASE)).alias("bought"),
+        F.min(F.when(is_type(PURCHASE), F.col("user_id"))).alias("buyer"),
     )
 
 
-WINDOW_SCHEMA = T.StructType([
-    T.StructField("user_id", T.LongType()), T.StructField("window_start", T.TimestampNTZType()),
-    T.StructField("window_end", T.TimestampNTZType()), T.StructField("events", T.LongType()),
-    T.StructField("purchases", T.LongType()), T.StructField("revenue", T.DecimalType(28, 2)),
-])
-
-_WINDOW_STATE = T.StructType([
-    T.StructField("first", T.ArrayType(T.LongType())), T.StructField("last", T.ArrayType(T.LongType())),
-    T.StructField("events", T.ArrayType(T.LongType())), T.StructField("purchases", T.ArrayType(T.LongType())),
-    T.StructField("cents", T.ArrayType(T.LongType())),
-])
-
-
-def _make_window_merger():
-    # Built by a factory so that Spark ships the function's code to Python
-    # workers instead of a reference to this package.
-    def merge(first: list, last: list, events: list, purchases: list, cents: list,
-              gap_us: int) -> tuple[list, list, list, list, list]:
-        """Merges time intervals with counts into maximal windows whose inner gaps are at most ``gap_us``.
-
-        Each input interval is [first, last] (microseconds) with its events,
-        purchases and purchase cents; the output is sorted and non-overlapping.
-        """
-        order = sorted(range(len(first)), key=lambda i: (first[i], last[i]))
-        out: tuple[list, list, list, list, list] = ([], [], [], [], [])
-        for i in order:
-            if out[0] and first[i] - out[1][-1] <= gap_us:
-                out[1][-1] = max(out[1][-1], last[i])
-                out[2][-1] += events[i]
-                out[3][-1] += purchases[i]
-                out[4][-1] += cents[i]
-            else:
-                for lst, val in zip(out, (first[i], last[i], events[i], purchases[i], cents[i])):
-                    lst.append(val)
-        return out
-
-    return merge
-
-
-merge_activity_windows = _make_window_merger()
-
-
-def _window_updater(gap_seconds: int):
-    gap_us = gap_seconds * 1_000_000
-    merge_windows = merge_activity_windows
-
-    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            first, last, events, purchases, cents = (list(x) for x in state.get)
-        else:
-            first, last, events, purchases, cents = [], [], [], [], []
-        for pdf in batches:
-            first.extend(pdf["_us"].tolist())
-            last.extend(pdf["_us"].tolist())
-            events.extend([1] * len(pdf))
-            purchases.extend(pdf["_buy"].tolist())
-            cents.extend(pdf["_cents"].tolist())
-        merged = merge_windows(first, last, events, purchases, cents, gap_us)
-        state.update(merged)
-        epoch = pd.Timestamp("1970-01-01")
-        yield pd.DataFrame({
-            "user_id": [key[0]] * len(merged[0]),
-            "window_start": [epoch + pd.Timedelta(microseconds=int(x)) for x in merged[0]],
-            "window_end": [epoch + pd.Timedelta(microseconds=int(x) + gap_us) for x in merged[1]],
-            "events": merged[2],
-            "purchases": merged[3],
-            "revenue": merged[4],
-        })
-
-    return update
-
-
-def activity_windows(events: DataFrame, gap_seconds: int = 1800) -> DataFrame:
-    """Per user, activity windows split by more than ``gap_seconds`` of inactivity, kept in state.
-
-    A custom stateful operator (``applyInPandasWithState``): each user's state
-    is the compact list of their windows, so a late event that bridges two
-    windows merges them however late it arrives. The state grows with the
-    number of windows (bounded by the time span), not with the events.
+def cart_purchase_matches(moments: DataFrame, within_hours: int = 24) -> DataFrame:
+    """The first purchase at or after the first cart, if within ``within_hours``; the smallest buyer on ties."""
+    pair = ["user_session", "product_id"]
+    carts = moments.filter("carted").groupBy(*pair).agg(F.min("event_time").alias("first_cart"))
+    matches = moments.filter("bought").join(carts, pair).filter(F.col("event_time") >= F.col("first_cart")).groupBy(
+        *pair, "first_cart").agg(F.min_by("buyer", "event_time").alias("user_id"),
+                                 F.min("event_time").alias("first_purchase"))
+    waited = F.timestamp_diff("MICROSECOND", F.col("first_cart"), F.col("first_purchase"))
+    minutes = F.timestamp_diff("MINUTE", F.col("first_cart"), F.col("first_purchase"))
+    return matches.filter(waited <= within_hours * 3_600_000_000).select(
+        *pair, "user_id", "first_cart", "first_purchase", minutes.cast("bigint").alias("minutes"))
+
+
+def activity_windows(buckets: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Per user, activity windows split by more than ``gap_seconds`` of inactivity, from running ``activity_buckets``.
+
+    A late event that bridges two windows changes its bucket, and the windows
+    are formed when reading, so they merge however late it arrives.
     """
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    prepared = events.select(
-        "user_id",
-        F.timestamp_diff("MICROSECOND", epoch, F.col("event_time")).alias("_us"),
-        is_type(PURCHASE).cast("long").alias("_buy"),
-        F.when(is_type(PURCHASE), F.coalesce(F.col("price"), F.lit(0)) * 100).otherwise(0).cast("long").alias("_cents"),
-    )
-    out_schema = T.StructType([
-        T.StructField("user_id", T.LongType()), T.StructField("window_start", T.TimestampNTZType()),
-        T.StructField("window_end", T.TimestampNTZType()), T.StructField("events", T.LongType()),
-        T.StructField("purchases", T.LongType()), T.StructField("revenue", T.LongType()),
-    ])
-    windows = prepared.groupBy("user_id").applyInPandasWithState(
-        _window_updater(gap_seconds), out_schema, _WINDOW_STATE, "update", GroupStateTimeout.NoTimeout
-    )
-    return windows.withColumn("revenue", (F.col("revenue").cast("decimal(28,0)") / 100).cast("decimal(28,2)"))
-
+    end = F.timestamp_add("SECOND", F.lit(gap_seconds), F.max("_last"))
+    return sessionize_buckets(buckets, gap_seconds).groupBy("user_id", "session_seq").agg(
+        F.min("_first").alias("window_start"),
+        end.alias("window_end"),
+        F.sum("_rows").cast("bigint").alias("events"),
+        F.sum("_purchases").cast("bigint").alias("purchases"),
+        _total("_revenue").alias("revenue"),
+    ).drop("session_seq")

@@ -7,11 +7,15 @@ import json
 import os
 import uuid
 
+import pytest
+from pyspark.sql import functions as F
+
 from shoplens.plans import jobs
 from shoplens.plans.storage import workspace_root
 from shoplens.sources import exports
 from shoplens.sources.feed import FEED_SCHEMA
 from shoplens.streaming import feed_jobs as fj
+from shoplens.streaming import jobs as stream_jobs
 
 
 def message(offset: int, minute: int, user: int) -> tuple:
@@ -34,6 +38,20 @@ def test_feed_in_files_and_batches_keeps_the_earliest_arrival(spark):
     assert got == {7: 1, 8: 6, 9: 9}
 
 
+@pytest.mark.parametrize("job", [stream_jobs.stream_hourly_event_counts, stream_jobs.stream_session_summaries,
+                                 stream_jobs.stream_cart_purchase_matches, stream_jobs.stream_session_windows])
+def test_report_resumed_with_late_messages_equals_one_run(spark, data_root, job):
+    root = f"{workspace_root(spark)}/resume-test-{uuid.uuid4().hex[:8]}"
+    tables = fj.FeedTables(f"{root}/tables")
+    feed = spark.read.schema(FEED_SCHEMA).parquet(os.path.join(data_root, "sf0.001", "event_feed.parquet"))
+    for part in range(2):  # the second half of the messages lies between those of the first
+        feed.filter(F.col("feed_offset") % 2 == part).coalesce(1).write.mode("append").parquet(f"{root}/event_feed.parquet")
+        resumed = job(spark, root, tables)
+    whole = job(spark, root)
+    assert whole.count() == resumed.count() > 0
+    assert resumed.exceptAll(whole).count() == 0
+
+
 def line(number: int, brand: str, price: str = "3.10") -> tuple:
     return "exports/2020-01/events-000001.csv", number, f"2020-01-05 10:00:00 UTC,view,1,2,,{brand},{price},7,s7"
 
