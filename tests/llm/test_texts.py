@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import math
 import os
 import re
 from collections import Counter
@@ -211,6 +212,45 @@ def test_katz_probabilities_sum_to_one_and_beat_unigrams(spark, data_root):
     assert katz_model.score_texts(tiny.where("false"), F.lit(False)).count() == 0
 
 
+def test_katz_scores_match_a_plain_computation(docs):
+    # 0 and 1 stand for a text's beginning and end.
+    trained = [[0, *words((t or "").translate(SMALL)), 1] for i, t in enumerate(TEXTS) if i % 4]
+    single = Counter(w for tokens in trained for w in tokens[1:])
+    pairs = Counter(pair for tokens in trained for pair in pairwise(tokens))
+    n = sum(single.values())
+
+    def kept(counts):
+        factors = katz_model.good_turing(Counter(counts.values()))
+        return {key: c * (factors[c - 1] if c <= len(factors) else 1) for key, c in counts.items()}
+
+    single_kept, pairs_kept = kept(single), kept(pairs)
+    unknown = 1 - sum(single_kept.values()) / n
+
+    def probability(before, word):
+        after = [w for b, w in pairs if b == before]
+        total = sum(pairs[before, w] for w in after)
+        held = sum(pairs_kept[before, w] for w in after)
+        total += total - held < 1e-9
+        if (before, word) in pairs:
+            return pairs_kept[before, word] / total
+        rest = 1 - sum(single_kept[w] for w in after) / n
+        backoff = (1 - held / total) / max(rest, unknown) if after else 1
+        return backoff * (single_kept[word] / n if word in single else unknown)
+
+    # Repeated rows and rows without an id are scored like all others.
+    rows = docs.union(docs.where("doc_id = 5")).withColumn("doc_id", F.expr("nullif(doc_id, 4)"))
+    scored = katz_model.score_texts(rows, F.coalesce(F.col("doc_id"), F.lit(4)) % 4 == 0)
+    got = scored.where("doc_id IS NULL OR doc_id <> 5").collect()
+    assert len(got) == len(TEXTS) - 1 and scored.where("doc_id = 5").count() == 2
+    results = katz_model.score_texts(docs, F.col("doc_id") % 4 == 0).collect()
+    assert {r.train_tokens for r in results} == {n}
+    for r in results:
+        tokens = [0, *words((TEXTS[r.doc_id] or "").translate(SMALL)), 1]
+        expected = sum(math.log10(probability(*pair)) for pair in pairwise(tokens))
+        assert r.score == pytest.approx(expected, abs=1e-6)
+        assert r.n_known == sum(w in single for w in tokens[1:])
+
+
 def test_shards_are_even_and_slots_gapless(spark):
     rows = [(i, 1 + i % 7, 3 if i % 3 else i % 11) for i in range(4000)]
     meta = spark.createDataFrame(rows, "doc_id long, size long, source long").checkpoint()
