@@ -24,10 +24,22 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each class that shares 80% of its five-word shingles."""
-    classes = near_duplicates.near_duplicate_classes(docs)
-    dropped = classes.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """Keeps one row of each class of texts that share 80% of their five-word shingles: the one with the smallest id.
+
+    Rows are compared by their texts, whatever their ids: of rows that repeat
+    an id and its text one stays, different texts under one id are judged
+    apart, and a row without an id stays only if its class has no row with one.
+    """
+    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+    classes = near_duplicates.near_duplicate_classes(keyed, id_col="row_key").groupBy("row_key").agg(
+        F.first("component_id").alias("component_id"), F.count(F.lit(1)).alias("copies"))
+    members = keyed.select("row_key", "doc_id").distinct().join(classes, "row_key").checkpoint()
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))
+    kept = members.groupBy("component_id").agg(first.alias("first")).select("first.row_key")
+    dropped = members.join(kept, "row_key", "left_anti").select("row_key")
+    repeated = members.where("copies > 1").join(kept, "row_key", "left_semi").select("row_key")
+    single = keyed.join(dropped.union(repeated), "row_key", "left_anti")
+    return single.unionByName(keyed.join(repeated, "row_key", "left_semi").dropDuplicates(["row_key"])).select(*docs.columns)
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

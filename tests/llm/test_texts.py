@@ -17,6 +17,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from shoplens.llm import (
     byte_bpe,
     decontamination,
@@ -122,6 +123,14 @@ def test_large_group_is_linked_across_blocks(spark, monkeypatch):
     assert got == dict(enumerate(label))
 
 
+def test_one_row_of_each_near_duplicate_class_is_kept(spark):
+    a, b, c, d, e = (" ".join(f"{name}{k}" for k in range(100)) for name in "abcde")
+    rows = [(2, a), (2, a), (1, a + " end"), (None, a), (3, b), (3, b), (None, c), (None, c), (4, d), (4, e), (None, b + " end")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in got) == [(0, c), (1, a + " end"), (3, b), (4, d), (4, e)]
+
+
 def test_byte_bpe_round_trip(docs, empty):
     path = tokenizer_file("byte_bpe_multi_50k.tiktoken")
     with open(path, "rb") as file:
