@@ -6,8 +6,8 @@
    cost one row.
 2. Representatives that share a band are candidates. Each bucket is turned
    into a star, and the connected stars form clusters: documents of different
-   clusters share no band. With 40 bands of 6 coordinates, two texts exactly
-   at a similarity of 0.8 share none with a chance of 5 in a million.
+   clusters share no band. The bands are made for the wanted similarity: two
+   texts exactly at it share none with a chance of at most ``MISS_CHANCE``.
 3. Inside a cluster, similarity is computed on the full shingle sets. Members
    are dealt into blocks of bounded size together with a few hub documents,
    which links most of a large group in one linear pass. Whatever is not in a
@@ -20,6 +20,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,14 +34,27 @@ from shoplens.llm.words import mix, shingle_sets, split_words
 from shoplens.operators.graph import connected_components
 from shoplens.plans.storage import ensure_checkpoint_dir
 
-BINS = 240
-ROWS_PER_BAND = 6
+BINS = 240  # a sketch has more for similarities below 5%
+MISS_CHANCE = 1e-5
 BLOCK_DOCS = 512
 HUBS = 8
 _COLUMNS_AT_ONCE = 8192
 
 
-def _fingerprints(shingle_words: int):
+def banding(min_percent: int) -> tuple[int, int]:
+    """Bins of a sketch and coordinates per band: the longest bands that keep a similar pair's miss below MISS_CHANCE."""
+    if not 1 <= min_percent <= 100:
+        raise ValueError(f"min_percent must lie between 1 and 100, not {min_percent}")
+    similarity = min_percent / 100
+    for rows in range(BINS, 0, -1):
+        if (1 - similarity**rows) ** (BINS // rows) <= MISS_CHANCE:
+            return BINS, rows
+    return math.ceil(math.log(MISS_CHANCE) / math.log(1 - similarity)), 1
+
+
+def _fingerprints(shingle_words: int, min_percent: int):
+    bins, rows_per_band = banding(min_percent)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for words in split_words(batch["text"]):
@@ -49,7 +63,7 @@ def _fingerprints(shingle_words: int):
                 total = np.concatenate((np.zeros(1, dtype=np.uint64), np.cumsum(mix(hashes), dtype=np.uint64)))
                 ends = np.cumsum(sizes)
                 keys = mix(total[ends] - total[ends - sizes] + sizes.astype(np.uint64))
-                bands = band_keys(sketch_sets(hashes, text_of, words.n_texts, BINS), ROWS_PER_BAND)
+                bands = band_keys(sketch_sets(hashes, text_of, words.n_texts, bins), rows_per_band)
                 offsets = np.arange(words.n_texts + 1, dtype=np.int32) * bands.shape[1]
                 yield pa.RecordBatch.from_arrays([
                     batch["id"].slice(words.first, words.n_texts),
@@ -195,7 +209,7 @@ def near_duplicate_classes(docs: DataFrame, shingle_words: int = 5, min_percent:
     ensure_checkpoint_dir(docs.sparkSession)
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     id_type = source.schema["id"].dataType
-    prints = source.mapInArrow(_fingerprints(shingle_words), T.StructType([
+    prints = source.mapInArrow(_fingerprints(shingle_words, min_percent), T.StructType([
         T.StructField("id", id_type), T.StructField("n_shingles", T.LongType()),
         T.StructField("set_key", T.LongType()), T.StructField("bands", T.ArrayType(T.LongType()))])).checkpoint()
     clusters = _candidate_clusters(prints)

@@ -123,6 +123,18 @@ def test_large_group_is_linked_across_blocks(spark, monkeypatch):
     assert got == dict(enumerate(label))
 
 
+def test_pairs_exactly_at_a_lower_threshold_are_linked(spark):
+    assert near_duplicates.banding(80) == (240, 6)
+    for percent in range(1, 101):
+        bins, rows = near_duplicates.banding(percent)
+        assert (1 - (percent / 100) ** rows) ** (bins // rows) <= near_duplicates.MISS_CHANCE
+    # Texts 2k and 2k + 1 share 100 of 200 words.
+    rows = [(i, " ".join(f"w{i // 2}x{k}" for k in range(50 * (i % 2), 150 + 50 * (i % 2)))) for i in range(80)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_classes(docs, 1, 50).collect()}
+    assert got == {i: i - i % 2 for i in range(80)}
+
+
 def test_one_row_of_each_near_duplicate_class_is_kept(spark):
     a, b, c, d, e = (" ".join(f"{name}{k}" for k in range(100)) for name in "abcde")
     rows = [(2, a), (2, a), (1, a + " end"), (None, a), (3, b), (3, b), (None, c), (None, c), (4, d), (4, e), (None, b + " end")]
