@@ -21,6 +21,7 @@ from shoplens.llm import (
     near_duplicates,
     page_text,
     quality_rules,
+    token_alignment,
     token_counts,
     token_files,
 )
@@ -121,3 +122,11 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log10 probability of every document under a Katz bigram model; a seventh of the documents is held out of it."""
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(7)) == 2
     return katz_model.score_texts(_table(spark, data_dir, "documents"), held_out)
+
+
+def document_token_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of each document under a byte-level and a sentencepiece vocabulary lie over each other."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return token_alignment.align_tokens(
+        _table(spark, data_dir, "documents"), f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model").select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
