@@ -20,6 +20,7 @@ from shoplens.llm import (
     kd_shards,
     near_duplicates,
     page_text,
+    quality_model,
     quality_rules,
     token_alignment,
     token_counts,
@@ -130,3 +131,11 @@ def document_token_alignment(spark: SparkSession, data_dir: str, tokenizer_dir:
     return token_alignment.align_tokens(
         _table(spark, data_dir, "documents"), f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model").select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability that each document is of good quality, learnt from three quarters of the labelled ones."""
+    labels = _table(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("label"))
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    scored = quality_model.score_quality(_table(spark, data_dir, "documents"), labels, held_out)
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
