@@ -21,10 +21,17 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from tokenizers import Tokenizer
 
 from shoplens.llm.key_sums import pack, unpack
-from shoplens.llm.word_ids import WordIds, byte_level_sizes, byte_level_words, cut_texts, piece_bytes, piece_words
+from shoplens.llm.word_ids import (
+    KEPT_WORDS,
+    WordIds,
+    byte_level_tokens,
+    byte_level_words,
+    cut_texts,
+    piece_bytes,
+    piece_words,
+)
 from shoplens.plans.storage import new_run_folder
 
 COUNTS = ("n_a", "n_b", "n_groups", "n_links")
@@ -35,8 +42,11 @@ class Aligner:
     """Aligns the tokens of byte-level BPE (A) with those of a sentencepiece model (B), both over a blank and the text."""
 
     def __init__(self, definition: str, model_proto: bytes):
-        self._a, self._b = WordIds(byte_level_words(definition)), WordIds(piece_words(model_proto))
-        self._a_sizes = pa.array(byte_level_sizes(Tokenizer.from_str(definition)))
+        # Two collections of words share the memory of one.
+        self._a = WordIds(byte_level_words(definition), KEPT_WORDS // 2)
+        self._b = WordIds(piece_words(model_proto), KEPT_WORDS // 2)
+        a_sizes = {i: len(token) for token, i in byte_level_tokens(definition).items()}
+        self._a_sizes = pa.array([a_sizes.get(i, 0) for i in range(max(a_sizes) + 1)], pa.int64())
         model = sentencepiece.SentencePieceProcessor(model_proto=model_proto)
         self._b_sizes = pa.array([len(piece) for piece in piece_bytes(model)], pa.int64())
         # Every way to write a token in a list of groups: followed by its like, by the other side or by the next group.

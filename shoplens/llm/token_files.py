@@ -15,22 +15,18 @@ from __future__ import annotations
 
 import struct
 import uuid
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import regex
 import xxhash
 import zstandard
 from pyarrow import fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from tokenizers import Tokenizer
 
-from shoplens.llm.byte_bpe import SPLIT_PATTERN
-from shoplens.llm.text_encoder import PieceTable, TextEncoder
+from shoplens.llm.word_ids import ByteLevelTexts
 
 FRAME_BYTES = 1 << 18
 ROWS_AT_ONCE = 512
@@ -104,44 +100,14 @@ class TokenFileReader:
         return b"".join(parts)
 
 
-_ENCODERS: dict[int, TextEncoder] = {}
+_ENCODERS: dict[int, ByteLevelTexts] = {}
 
 
-def _byte_letters() -> dict[int, str]:
-    """The letter that stands for each byte in byte-level vocabularies: itself if printable, else the next after 255."""
-    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [b for b in range(256) if b not in printable]
-    return {b: chr(b) for b in printable} | {b: chr(256 + k) for k, b in enumerate(others)}
-
-
-def _encoder(definition: str) -> TextEncoder:
-    """The tokenizer of a definition file's content, made once per worker process.
-
-    New words go to the library's BPE model directly, piece by piece, which
-    takes half the time of its full pipeline. A word with one of the
-    vocabulary's special tokens in it goes through the pipeline.
-    """
+def _encoder(definition: str) -> ByteLevelTexts:
+    """The tokenizer of a definition file's content, made once per worker process."""
     key = hash(definition)
     if key not in _ENCODERS:
-        tokenizer = Tokenizer.from_str(definition)
-        model, letters = tokenizer.model, _byte_letters()
-        split = regex.compile(SPLIT_PATTERN).findall
-        special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-
-        def encode_piece(piece: str) -> bytes:
-            tokens = model.tokenize(piece.encode().decode("latin-1").translate(letters))
-            return array("I", [t.id for t in tokens]).tobytes()
-
-        pieces = PieceTable(lambda new: list(map(encode_piece, new)))
-
-        def encode_words(words: list[str]) -> list[bytes]:
-            out = pieces.join([split(word) for word in words])
-            for k, word in enumerate(words):
-                if any(token in word for token in special):
-                    out[k] = array("I", tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
-            return out
-
-        _ENCODERS[key] = TextEncoder(encode_words)
+        _ENCODERS[key] = ByteLevelTexts(definition)
     return _ENCODERS[key]
 
 
@@ -175,11 +141,10 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
                     name = f"{uuid.uuid4().hex}.ids.zst"
                     stream = system.open_output_stream(f"{path}/{name}", compression=None)
                     writer = TokenFileWriter(stream)
-                ids, offsets = encoder.encode(part.column(1).fill_null("").to_pylist())
-                data = ids.tobytes()
-                for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True):
-                    writer.append(data[4 * a: 4 * b] + end)
-                sizes = np.diff(offsets) + 1
+                encoded = [ids + end for ids in encoder.encode(part.column(1))]
+                for ids in encoded:
+                    writer.append(ids)
+                sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
                 yield pa.RecordBatch.from_arrays([
                     part.column(0), pa.array([f"{folder}/{name}"] * len(part)),
                     pa.array(position + np.cumsum(sizes) - sizes), pa.array(sizes)],

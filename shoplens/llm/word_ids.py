@@ -9,16 +9,19 @@ the tokenizer library only sees new words.
 
 from __future__ import annotations
 
-import os
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
+import tiktoken
 from tokenizers import Tokenizer
 
+from shoplens.llm.byte_bpe import SPLIT_PATTERN
 from shoplens.llm.words import byte_class, text_chunks
 
 # Words kept per worker process; beyond it the collection starts anew, so memory stays bounded.
@@ -53,7 +56,10 @@ def cut_texts(column: pa.Array) -> Iterator[CutTexts]:
         ends = text_starts[1:-1] - 2
         after[ends[(ends >= 0) & (ends < len(after))]] = _BLANK
         cut = (data[1:-1] == _BLANK) & (before != _BLANK) & (_VISIBLE[before] | _SOLID[after])
-        places = np.union1d(text_starts, np.flatnonzero(cut) + 1).astype(np.int64)
+        begins = np.zeros(len(data) + 1, dtype=bool)
+        begins[1: len(cut) + 1] = cut
+        begins[text_starts] = True
+        places = np.flatnonzero(begins)
         words = pa.Array.from_buffers(pa.large_binary(), len(places) - 1,
                                       [None, pa.py_buffer(places), pa.py_buffer(np.ascontiguousarray(data))])
         yield CutTexts(first, words.dictionary_encode(), np.searchsorted(places, text_starts))
@@ -76,13 +82,15 @@ class WordIds:
         distinct = words.dictionary.to_pylist()
         if len(self._numbers) + len(distinct) > self._kept_words:
             self._forget()
-        new = [word for word in distinct if word not in self._numbers]
-        if new:
+        numbers = np.fromiter(map(self._numbers.get, distinct, repeat(-1)), np.int64, len(distinct))
+        unknown = np.flatnonzero(numbers < 0)
+        if len(unknown):
+            new = [distinct[k] for k in unknown.tolist()]
             ids, sizes = self._encode_words(new)
-            self._numbers.update(zip(new, range(len(self._numbers), len(self._numbers) + len(new)), strict=True))
+            numbers[unknown] = np.arange(len(self._numbers), len(self._numbers) + len(new))
+            self._numbers.update(zip(new, numbers[unknown].tolist(), strict=True))
             self._ids = np.concatenate((self._ids, ids.astype(np.uint32)))
             self._ends = np.concatenate((self._ends, self._ends[-1] + np.cumsum(sizes)))
-        numbers = np.fromiter(map(self._numbers.__getitem__, distinct), np.int64, len(distinct))
         numbers = numbers[words.indices.to_numpy()]
         begins = self._ends[numbers]
         sizes = self._ends[numbers + 1] - begins
@@ -90,35 +98,69 @@ class WordIds:
         return self._ids[np.arange(offsets[-1]) + np.repeat(begins - offsets[:-1], sizes)], offsets
 
 
-def byte_level_sizes(tokenizer: Tokenizer) -> np.ndarray:
-    """The bytes of each token of a byte-level vocabulary, which writes every byte as one letter; 0 for added tokens."""
-    vocabulary = tokenizer.get_vocab(with_added_tokens=False)
-    sizes = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
-    sizes[list(vocabulary.values())] = list(map(len, vocabulary))
-    return sizes
+def byte_level_tokens(definition: str) -> dict[bytes, int]:
+    """The vocabulary of a byte-level BPE definition, which writes every byte as one letter, without added tokens.
+
+    A printable byte's letter is itself, the others have the next ones after 255.
+    """
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [byte for byte in range(256) if byte not in printable]
+    byte_of = {byte: byte for byte in printable} | {256 + k: byte for k, byte in enumerate(others)}
+    vocabulary = Tokenizer.from_str(definition).get_vocab(with_added_tokens=False)
+    return {bytes(byte_of[ord(letter)] for letter in entry): i for entry, i in vocabulary.items()
+            if all(ord(letter) in byte_of for letter in entry)}
 
 
 def byte_level_words(definition: str) -> EncodeWords:
-    """Encodes words by a byte-level BPE definition; strings of special tokens are ordinary text."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True
-    token_sizes = byte_level_sizes(tokenizer)
+    """Encodes words by a byte-level BPE definition; strings of special tokens are ordinary text.
+
+    Its tokens must be numbered in the order of their merges. They are merged
+    by tiktoken, which gives the same ids in a sixth of the time.
+    """
+    tokens = byte_level_tokens(definition)
+    sizes = np.zeros(max(tokens.values()) + 1, dtype=np.int64)
+    sizes[list(tokens.values())] = list(map(len, tokens))
+    merger = tiktoken.Encoding("words", pat_str=SPLIT_PATTERN, mergeable_ranks=tokens, special_tokens={})
 
     def encode(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         # A call costs more than a word, so words that can follow any other are encoded as one text.
         starts = [k for k, word in enumerate(words) if not _FOLLOWER.match(word)]
         starts = sorted({0, *starts, *range(0, len(words), WORDS_AT_ONCE)})
         texts = [b"".join(words[a:b]).decode() for a, b in zip(starts, [*starts[1:], len(words)], strict=True)]
-        found = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        ids = np.concatenate([np.array(text.ids, dtype=np.uint32) for text in found])
+        ids = np.fromiter(chain.from_iterable(map(merger.encode_ordinary, texts)), np.uint32)
         word_ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)))
-        last = np.searchsorted(np.cumsum(token_sizes[ids]), word_ends)
+        last = np.searchsorted(np.cumsum(sizes[ids]), word_ends)
         return ids, np.diff(last + 1, prepend=0)
 
     return encode
 
 
+class ByteLevelTexts:
+    """Encodes whole texts as the library does by default, where strings of special tokens become these tokens."""
+
+    def __init__(self, definition: str):
+        self._words = WordIds(byte_level_words(definition))
+        self._library = Tokenizer.from_str(definition)
+        self._special = [token.content for token in self._library.get_added_tokens_decoder().values()]
+
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of each text of a string column as 32-bit numbers; none for null and empty texts."""
+        texts = pc.fill_null(texts, "")
+        special = np.zeros(len(texts), dtype=bool)
+        for token in self._special:
+            special |= np.asarray(pc.match_substring(texts, token))
+        for cut in cut_texts(texts):
+            ids, begins = self._words.ids(cut.words)
+            places = begins[cut.offsets].tolist()
+            for k, (start, stop) in enumerate(zip(places[:-1], places[1:], strict=True), cut.first):
+                if special[k]:
+                    # Such a string also cuts the white space around it, so the library gets the whole text.
+                    whole = self._library.encode(texts[k].as_py(), add_special_tokens=False)
+                    yield np.array(whole.ids, dtype=np.uint32).tobytes()
+                else:
+                    yield ids[start:stop].tobytes()
+
+
 def piece_bytes(model: sentencepiece.SentencePieceProcessor) -> list[bytes]:
     """The bytes that each token of a sentencepiece model with byte fallback stands for."""
     pieces = [model.id_to_piece(i) for i in range(model.get_piece_size())]

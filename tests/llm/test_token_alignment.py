@@ -46,12 +46,20 @@ def test_words_encode_like_whole_texts(files):
         wrong = [text for text, got, right in zip(texts, found, expected, strict=True) if got.tolist() != right and text]
         assert not wrong
 
+    default = Tokenizer.from_file(files[0])
+    with open(files[0], encoding="utf-8") as a:
+        found = list(word_ids.ByteLevelTexts(a.read()).encode(pa.array([None, *texts])))
+    assert found.pop(0) == b""
+    assert [np.frombuffer(ids, dtype="<u4").tolist() for ids in found] == [
+        default.encode(text, add_special_tokens=False).ids for text in texts]
+
 
 def test_alignment(spark, files):
     library = Tokenizer.from_file(files[0])
     library.encode_special_tokens = True
     pieces = sentencepiece.SentencePieceProcessor(model_file=files[1])
-    sizes = word_ids.byte_level_sizes(library)
+    with open(files[0], encoding="utf-8") as file:
+        sizes = {i: len(token) for token, i in word_ids.byte_level_tokens(file.read()).items()}
     content = word_ids.piece_bytes(pieces)
     texts = [None, "", "a▁b", *random_texts(200), "the same words again " * 500, "the same words again " * 500]
     plain, counts = [], Counter()
@@ -61,7 +69,7 @@ def test_alignment(spark, files):
         if not text or b"".join(content[i] for i in b) != f" {text}".encode():
             plain.append(([], [], [], []))
             continue
-        a_ends, b_ends = np.cumsum(sizes[a]).tolist(), np.cumsum([len(content[i]) for i in b]).tolist()
+        a_ends, b_ends = np.cumsum([sizes[i] for i in a]).tolist(), np.cumsum([len(content[i]) for i in b]).tolist()
         links = [(i, j) for i, e, s in zip(a, a_ends, [0, *a_ends], strict=False) for j, f, t in zip(b, b_ends, [0, *b_ends], strict=False)
                  if s < f and t < e] if len(a) < 500 else None
         if links is None:  # the long text, by its ends
