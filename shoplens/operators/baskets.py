@@ -8,6 +8,8 @@ confidence and lift are counted directly, without mining larger sets.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -62,6 +64,32 @@ def frequent_itemsets(basket_table: DataFrame, min_baskets: int = MIN_BASKETS,
     )
 
 
+BLOCK_ITEMS = 256
+"""Baskets with more products than this are dealt into blocks, and pairs are formed block by block."""
+
+
+def item_pairs(items: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+    """Every pair of products of every basket: structs ``a`` and ``b`` with product_id and ``columns``, a's id smaller.
+
+    ``items`` has one row per user_session and product_id. The pairs of a
+    basket grow with the square of its size, so a large one is dealt into
+    blocks by a hash of the product. Each two blocks meet in a group of their
+    own, and so do the products of one block: no group is large, and the
+    groups of one basket spread over all tasks.
+    """
+    sizes = items.groupBy("user_session").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ITEMS).alias("blocks"))
+    item = F.struct("product_id", *columns, F.pmod(F.xxhash64("product_id"), "blocks").alias("block")).alias("item")
+    dealt = items.join(sizes, "user_session").select("user_session", "blocks", item)
+    other = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).alias("other")
+    copies = dealt.select("user_session", "item", other).groupBy(
+        "user_session", F.least("item.block", "other").alias("low"), F.greatest("item.block", "other").alias("high")
+    ).agg(F.array_sort(F.collect_list("item")).alias("s"))
+    firsts = copies.select("low", "high", "s", F.posexplode("s").alias("at", "a"))
+    pairs = firsts.select("low", "high", "a", F.explode(F.slice("s", F.col("at") + 2, F.size("s"))).alias("b"))
+    # Products of one block also sit together in that block's groups with others.
+    return pairs.filter((F.col("low") == F.col("high")) | (F.col("a.block") != F.col("b.block"))).select("a", "b")
+
+
 def frequent_pairs(items: DataFrame, min_baskets: int = MIN_BASKETS) -> DataFrame:
     """Product pairs held by at least ``min_baskets`` baskets, with support, both confidences and lift.
 
@@ -72,20 +100,57 @@ def frequent_pairs(items: DataFrame, min_baskets: int = MIN_BASKETS) -> DataFram
     """
     n_baskets = items.select("user_session").distinct().count()
     singles = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_baskets)
-    sets = items.join(singles, "product_id").groupBy("user_session").agg(
-        F.array_sort(F.collect_list(F.struct("product_id", "n"))).alias("s"))
-    firsts = sets.select("s", F.posexplode("s").alias("at", "a"))
-    pairs = firsts.select("a", F.explode(F.slice("s", F.col("at") + 2, F.size("s"))).alias("b"))
-    counts = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("pair_baskets")).filter(
+    pairs = item_pairs(items.join(singles, "product_id"), ["n"])
+    counts = pairs.groupBy(*_pair_of("product_id", "n")).agg(F.count(F.lit(1)).alias("pair_baskets")).filter(
         F.col("pair_baskets") >= min_baskets)
     total = F.lit(float(n_baskets))
     support = F.col("pair_baskets") / total
     return counts.select(
-        F.col("a.product_id").alias("product_a"),
-        F.col("b.product_id").alias("product_b"),
+        "product_a",
+        "product_b",
         F.col("pair_baskets").cast("bigint"),
         support.cast("double").alias("support"),
-        (F.col("pair_baskets") / F.col("a.n")).cast("double").alias("confidence_a_b"),
-        (F.col("pair_baskets") / F.col("b.n")).cast("double").alias("confidence_b_a"),
-        (support / ((F.col("a.n") / total) * (F.col("b.n") / total))).cast("double").alias("lift"),
+        (F.col("pair_baskets") / F.col("n_a")).cast("double").alias("confidence_a_b"),
+        (F.col("pair_baskets") / F.col("n_b")).cast("double").alias("confidence_b_a"),
+        (support / ((F.col("n_a") / total) * (F.col("n_b") / total))).cast("double").alias("lift"),
     )
+
+
+def promo_pair_lift(baskets: DataFrame, leaders: DataFrame, min_baskets: int = MIN_BASKETS) -> DataFrame:
+    """Lift of frequent product pairs within promo baskets, beside their lift over all baskets.
+
+    ``baskets`` has user_session, week_start_date and product_list. A promo
+    basket holds at least one product that ``leaders`` lists for its week.
+    One pass over the pairs counts all baskets, promo baskets and those in
+    which either product is the promoted one.
+    """
+    items = baskets.select("user_session", "week_start_date", F.explode("product_list").alias("product_id"))
+    deals = leaders.select("product_id", "week_start_date", F.lit(True).alias("promoted"))
+    marked = items.join(deals, ["product_id", "week_start_date"], "left").select(
+        "user_session", "product_id", F.coalesce("promoted", F.lit(False)).alias("promoted")).checkpoint()
+    promo = marked.filter("promoted").select("user_session").distinct().withColumn("promo", F.lit(True))
+    flagged = marked.join(promo, "user_session", "left").withColumn("promo", F.coalesce("promo", F.lit(False))).checkpoint()
+    singles = flagged.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("promo").alias("n_promo")).filter(F.col("n") >= min_baskets)
+    n_baskets, n_promo_baskets = baskets.count(), promo.count()
+
+    pairs = item_pairs(flagged.join(singles, "product_id"), ["n", "n_promo", "promoted", "promo"])
+    counts = pairs.groupBy(*_pair_of("product_id", "n", "n_promo")).agg(
+        F.count(F.lit(1)).alias("pair_baskets"), F.count_if("a.promo").alias("promo_pair_baskets"),
+        F.count_if("a.promoted").alias("a_promoted_baskets"), F.count_if("b.promoted").alias("b_promoted_baskets"),
+    ).filter(F.col("pair_baskets") >= min_baskets)
+
+    def lift(together: str, a: str, b: str, total: int) -> F.Column:
+        return F.try_divide(F.col(together).cast("double") * float(total), F.col(a).cast("double") * F.col(b))
+
+    both = counts.withColumn("lift", lift("pair_baskets", "n_a", "n_b", n_baskets)).withColumn(
+        "promo_lift", lift("promo_pair_baskets", "n_promo_a", "n_promo_b", n_promo_baskets))
+    return both.select(
+        "product_a", "product_b", "pair_baskets", "promo_pair_baskets", "a_promoted_baskets", "b_promoted_baskets",
+        "lift", "promo_lift", (F.col("promo_lift") / F.col("lift")).alias("lift_ratio"))
+
+
+def _pair_of(key: str, *counts: str) -> list[F.Column]:
+    """A pair's products and their own counts, as plain columns to group by."""
+    return [F.col(f"{side}.{key}").alias(f"product_{side}") for side in "ab"] + [
+        F.col(f"{side}.{count}").alias(f"{count}_{side}") for count in counts for side in "ab"]

@@ -134,13 +134,14 @@ def category_funnel(clean: DataFrame) -> DataFrame:
     """Sessions viewing, carting and buying per top-level category, and purchases per view session.
 
     Distinct (category, event type, session) triples are formed first, so the
-    three distinct counts need one shuffle and no row expansion.
+    three distinct counts need one shuffle and no row expansion. A category
+    with other events only is one triple without type and session, and has
+    a row of zeros.
     """
-    triples = (
-        clean.filter(F.col("event_type").isin(VIEW, CART, PURCHASE))
-        .select(top_category().alias("top_category"), "event_type", "user_session")
-        .distinct()
-    )
+    counted = F.col("event_type").isin(VIEW, CART, PURCHASE)
+    triples = clean.select(
+        top_category().alias("top_category"), F.when(counted, F.col("event_type")).alias("event_type"),
+        F.when(counted, F.col("user_session")).alias("user_session")).distinct()
     per = triples.groupBy("top_category").agg(
         count_where(is_type(VIEW)).alias("view_sessions"),
         count_where(is_type(CART)).alias("cart_sessions"),

@@ -7,6 +7,8 @@ orders.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ from shoplens.functions import (
     round_ratio,
     tier_order,
 )
+from shoplens.operators.selection import exact_medians
 
 
 def session_orders(seg: DataFrame) -> DataFrame:
@@ -51,18 +54,18 @@ def customer_order_metrics(orders: DataFrame) -> DataFrame:
     )
 
 
-def segment_order_kpis(metrics: DataFrame, seg: DataFrame) -> DataFrame:
+def segment_order_kpis(metrics: DataFrame, as_of: F.Column, keys: Sequence[str] = ()) -> DataFrame:
     """Per tier: average order value, orders per user, days since last purchase, purchase cycle.
 
-    Recency runs from each user's last purchase date to the last tiered event
-    date overall (a scalar subquery). The purchase cycle is the mean over
-    users with more than one active day of (last - first) / (active days - 1).
+    Recency runs from each user's last purchase date to ``as_of``. The
+    purchase cycle is the mean over users with more than one active day of
+    (last - first) / (active days - 1). With ``keys``, columns of ``metrics``
+    such as a month, figures are taken within each of their values.
     """
-    anchor = seg.agg(F.max(F.to_date("event_time"))).scalar()
-    days_since = F.datediff(anchor, F.col("last_purchase_date"))
+    days_since = F.datediff(as_of, F.col("last_purchase_date"))
     multi = F.col("active_days") > 1
     cycle = F.datediff("last_purchase_date", "first_purchase_date") / (F.col("active_days") - 1)
-    per = metrics.withColumn("_since", days_since).groupBy("user_segment").agg(
+    per = metrics.withColumn("_since", days_since).groupBy(*keys, "user_segment").agg(
         F.count(F.lit(1)).alias("user_cnt"),
         F.sum("total_revenue").alias("_rev"),
         F.sum("total_orders").alias("_orders"),
@@ -70,13 +73,14 @@ def segment_order_kpis(metrics: DataFrame, seg: DataFrame) -> DataFrame:
         F.avg(F.when(multi, cycle.cast("double"))).alias("_cycle"),
     )
     return per.select(
+        *keys,
         "user_segment",
         F.col("user_cnt").cast("bigint"),
         money_ratio("_rev", "_orders").alias("aov"),
         round_ratio("_orders", "user_cnt").alias("aof"),
         round_ratio("_days", "user_cnt", places=1).alias("avg_recency"),
         F.round(F.col("_cycle") + F.lit(1e-9), 1).cast("double").alias("avg_purchase_cycle_days"),
-    ).orderBy(tier_order())
+    ).orderBy(*keys, tier_order())
 
 
 def segment_profile(revenue: DataFrame, kpis: DataFrame, baseline: str = TIERS[0]) -> DataFrame:
@@ -176,3 +180,23 @@ def first_purchase_latency(clean: DataFrame) -> DataFrame:
         ),
     )
 
+
+
+def monthly_median_order_values(seg: DataFrame) -> DataFrame:
+    """Per month and tier, and per month over all tiers: orders, exact median price and order value, mean order value.
+
+    Purchase rows without a price are left out, and with them orders that have no other rows.
+    """
+    everyone = F.explode(F.array("user_segment", F.lit("All"))).alias("user_segment")
+    month = F.date_format("event_time", "yyyy-MM").alias("order_month")
+    priced = seg.filter(is_type(PURCHASE) & F.col("price").isNotNull())
+    values = priced.groupBy(month, "user_segment", "user_id", "user_session", F.to_date("event_time")).agg(
+        money_sum("price").alias("value")).select("order_month", everyone, "value").checkpoint()
+    keys = ["order_month", "user_segment"]
+    means = values.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("orders"), (F.sum("value").cast("double") / F.count(F.lit(1))).alias("mean_order_value"))
+    return (
+        means.join(exact_medians(priced.select(month, everyone, "price"), keys, "price", "median_price"), keys)
+        .join(exact_medians(values, keys, "value", "median_order_value"), keys)
+        .select(*keys, "orders", "median_price", "median_order_value", "mean_order_value")
+    )

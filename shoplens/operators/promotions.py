@@ -9,6 +9,7 @@ the discounted item).
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -30,24 +31,43 @@ from shoplens.functions import (
 )
 
 
-def weekly_product_price(seg: DataFrame) -> DataFrame:
-    """Mean purchase price per product and Monday week, and the product's baseline.
+def basket_lines(seg: DataFrame) -> DataFrame:
+    """Tiered events reduced to one row per session, tier, product bought and Monday week.
 
-    The baseline weighs every week the same whatever its row count. The
-    window is per product over its weekly rows, which the calendar bounds.
+    All reports here start from these rows, so the events are read once. A
+    session's other events leave one row without units, which tells the
+    tiers of its users. ``units`` counts purchase rows, ``priced`` those with
+    a price.
     """
-    weekly = (
-        seg.filter(is_type(PURCHASE))
-        .groupBy("product_id", week_start(F.to_date("event_time")).alias("week_start_date"))
-        .agg(F.sum("price").alias("_s"), F.count("price").alias("_n"))
-        .select(
-            "product_id",
-            "week_start_date",
-            F.when(F.col("_n") > 0, F.col("_s").cast("double") / F.col("_n")).alias("weekly_avg_price"),
-        )
+    bought = is_type(PURCHASE)
+    return seg.groupBy(
+        "user_session", "user_segment", F.when(bought, F.col("product_id")).alias("product_id"),
+        F.when(bought, week_start(F.to_date("event_time"))).alias("week_start_date"),
+    ).agg(
+        count_where(bought).alias("units"),
+        count_where(bought & F.col("price").isNotNull()).alias("priced"),
+        money_sum("price", bought).alias("revenue"),
+        F.min(F.when(bought, F.col("event_time"))).alias("first_purchase"),
     )
+
+
+def product_weeks(lines: DataFrame) -> DataFrame:
+    """Units, priced units and revenue per product and week, with the week's mean price and the product's baseline.
+
+    The baseline is the mean of the weekly means and so weighs every week
+    the same whatever its row count. The window is per product over its
+    weekly rows, which the calendar bounds.
+    """
+    weekly = lines.filter(F.col("units") > 0).groupBy("product_id", "week_start_date").agg(
+        F.sum("units").alias("units"), F.sum("priced").alias("priced"), F.sum("revenue").alias("revenue"))
+    mean = F.when(F.col("priced") > 0, F.col("revenue").cast("double") / F.col("priced"))
     baseline = F.avg("weekly_avg_price").over(Window.partitionBy("product_id"))
-    return weekly.select("product_id", "week_start_date", "weekly_avg_price", baseline.alias("total_avg_price"))
+    return weekly.withColumn("weekly_avg_price", mean).withColumn("total_avg_price", baseline)
+
+
+def weekly_product_price(weeks: DataFrame) -> DataFrame:
+    """Mean purchase price per product and Monday week, and the product's baseline."""
+    return weeks.select("product_id", "week_start_date", "weekly_avg_price", "total_avg_price")
 
 
 def discount_depth() -> F.Column:
@@ -64,11 +84,11 @@ def loss_leaders(weekly: DataFrame, min_discount: float = 0.30) -> DataFrame:
     )
 
 
-def session_baskets(seg: DataFrame) -> DataFrame:
+def session_baskets(lines: DataFrame) -> DataFrame:
     """One basket per purchasing session id: week of its first purchase, distinct products, revenue, product list."""
-    per = seg.filter(is_type(PURCHASE)).groupBy("user_session").agg(
-        F.min("event_time").alias("_first"),
-        money_sum("price").alias("session_revenue"),
+    per = lines.filter(F.col("units") > 0).groupBy("user_session").agg(
+        F.min("first_purchase").alias("_first"),
+        money_sum("revenue").alias("session_revenue"),
         F.sort_array(F.collect_set("product_id")).alias("product_list"),
     )
     return per.select(
@@ -80,7 +100,7 @@ def session_baskets(seg: DataFrame) -> DataFrame:
     )
 
 
-def loss_leader_baskets(baskets: DataFrame, leaders: DataFrame, seg: DataFrame) -> DataFrame:
+def loss_leader_baskets(baskets: DataFrame, leaders: DataFrame, lines: DataFrame) -> DataFrame:
     """Each basket once per tier of its users, flagged when it holds a loss leader of its own week.
 
     The flag is a semi join of the exploded product list on (product, week),
@@ -94,7 +114,7 @@ def loss_leader_baskets(baskets: DataFrame, leaders: DataFrame, seg: DataFrame)
         .distinct()
         .withColumn("_ll", F.lit(True))
     )
-    tiers = seg.select("user_session", "user_segment").distinct()
+    tiers = lines.select("user_session", "user_segment").distinct()
     return (
         baskets.drop("product_list")
         .join(tiers, "user_session")
@@ -166,22 +186,12 @@ DEPTH_BUCKETS: Sequence[tuple[float, str]] = ((0.0, "<=0"), (0.15, "0-0.15"), (0
 """Inclusive upper edges of the discount-depth buckets; deeper discounts fall in '>0.30'."""
 
 
-def discount_depth_distribution(seg: DataFrame, weekly: DataFrame,
-                                buckets: Sequence[tuple[float, str]] = DEPTH_BUCKETS,
+def discount_depth_distribution(weeks: DataFrame, buckets: Sequence[tuple[float, str]] = DEPTH_BUCKETS,
                                 overflow: str = ">0.30") -> DataFrame:
-    """Purchase rows by the discount depth of their product-week, with the cumulative share.
-
-    Purchase rows are counted per product-week first, so the join to the
-    product-week prices works on one row per product-week.
-    """
-    counts = (
-        seg.filter(is_type(PURCHASE) & F.col("price").isNotNull())
-        .groupBy("product_id", week_start(F.to_date("event_time")).alias("week_start_date"))
-        .agg(F.count(F.lit(1)).alias("_rows"))
-    )
+    """Priced purchase rows by the discount depth of their product-week, with the cumulative share."""
     # Means of equal prices differ in their last digits: nine places keep a constant price at a depth of zero.
-    depth = counts.join(weekly, ["product_id", "week_start_date"]).select(
-        "_rows", F.round(discount_depth(), 9).alias("_d"))
+    depth = weeks.filter(F.col("priced") > 0).select(
+        F.col("priced").alias("_rows"), F.round(discount_depth(), 9).alias("_d"))
     per = depth.groupBy(ladder_order("_d", buckets).alias("bucket_order"), ladder("_d", buckets, overflow).alias(
         "depth_bucket"
     )).agg(F.sum("_rows").alias("purchase_count"))
@@ -194,3 +204,38 @@ def discount_depth_distribution(seg: DataFrame, weekly: DataFrame,
         pct("purchase_count", F.sum("purchase_count").over(everyone)).alias("purchase_pct"),
         pct(F.sum("purchase_count").over(running), F.sum("purchase_count").over(everyone)).alias("cumulative_pct"),
     ).orderBy("bucket_order")
+
+
+def promo_sales_uplift(weeks: DataFrame, min_discount: float = 0.30) -> DataFrame:
+    """Per loss leader: its week's units and revenue against the product's ordinary weeks.
+
+    Ordinary are all weeks from the product's first sale to its last in which
+    it was no loss leader. Weeks without sales belong to them: they add
+    nothing to the sums, so only their number is needed, not their rows.
+    """
+    deep = loss_leaders(weeks, min_discount).select("product_id", "week_start_date", "discount_depth")
+    marked = weeks.join(deep, ["product_id", "week_start_date"], "left")
+    ordinary = F.col("discount_depth").isNull()
+    product = Window.partitionBy("product_id")
+    n_weeks = F.datediff(F.max("week_start_date").over(product), F.min("week_start_date").over(product)) / 7 + 1
+    n_ordinary = n_weeks - F.count("discount_depth").over(product)
+
+    def normal(value: str) -> F.Column:
+        total = F.coalesce(F.sum(F.when(ordinary, F.col(value))).over(product), F.lit(0)).cast("double")
+        return F.when(n_ordinary > 0, total / n_ordinary)
+
+    measured = marked.withColumn("normal_units", normal("units")).withColumn("normal_revenue", normal("revenue"))
+    return measured.filter(~ordinary).select(
+        "product_id", "week_start_date", "discount_depth", F.col("units").cast("bigint"),
+        F.col("revenue").cast("decimal(28,2)"), "normal_units", "normal_revenue",
+        F.try_divide("units", "normal_units").alias("unit_uplift"),
+        F.try_divide(F.col("revenue").cast("double"), "normal_revenue").alias("revenue_uplift"),
+    )
+
+
+def discount_threshold_comparison(lines: DataFrame, weeks: DataFrame, percents: Sequence[int] = (20, 30)) -> DataFrame:
+    """``segment_basket_lift`` for loss leaders of several minimum discounts, side by side."""
+    baskets = session_baskets(lines)
+    reports = [segment_basket_lift(loss_leader_baskets(baskets, loss_leaders(weeks, percent / 100), lines)).select(
+        F.lit(percent).alias("min_discount_pct"), "*") for percent in percents]
+    return functools.reduce(DataFrame.unionByName, reports)

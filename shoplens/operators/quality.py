@@ -22,6 +22,8 @@ from shoplens.functions import (
     price_status,
     round_ratio,
 )
+from shoplens.operators.selection import exact_medians
+from shoplens.plans.storage import ensure_checkpoint_dir
 
 
 def price_status_audit(raw: DataFrame) -> DataFrame:
@@ -44,8 +46,8 @@ def price_status_audit(raw: DataFrame) -> DataFrame:
 
 
 def invalid_sessions(raw: DataFrame) -> DataFrame:
-    """Distinct session ids holding at least one zero or negative price."""
-    return raw.filter(F.col("user_session").isNotNull() & (F.col("price") <= 0)).select("user_session").distinct()
+    """Session ids of rows with a zero or negative price; an id may repeat."""
+    return raw.filter(F.col("user_session").isNotNull() & (F.col("price") <= 0)).select("user_session")
 
 
 def clean_events(raw: DataFrame) -> DataFrame:
@@ -53,8 +55,9 @@ def clean_events(raw: DataFrame) -> DataFrame:
 
     Drops every row of a session holding a price <= 0 and every row without a
     session; duplicates stay. Adds ``event_date``. The anti join lets adaptive
-    execution broadcast the (usually small) set of broken sessions at run
-    time, and split a very long session if its key is skewed.
+    execution broadcast the (usually few) broken sessions at run time. They
+    are not made distinct first, because adaptive execution only splits a
+    very long session between tasks if the join reads two plain shuffles.
     """
     cols = [c for c in raw.columns if c != "event_date"]
     kept = raw.filter(F.col("user_session").isNotNull()).join(invalid_sessions(raw), "user_session", "left_anti")
@@ -120,13 +123,15 @@ def daily_price_history(clean: DataFrame, product_id: int) -> DataFrame:
     )
 
 
-def price_summary(clean: DataFrame, accuracy: int = 10000) -> DataFrame:
+def price_summary(clean: DataFrame, accuracy: int = 10000, exact: bool = False) -> DataFrame:
     """Distinct products and the mean, median, minimum and maximum price, weighted by event.
 
     The median is one of the prices themselves, chosen by Spark's quantile
     sketch (rank error at most 1/``accuracy`` of the rows), so it scales to any
-    table size in one pass.
+    table size in one pass. With ``exact`` it is the price at position
+    ceil(N / 2), for which the prices are counted in a pass of their own.
     """
+    median = exact_medians(clean, [], "price", "median").scalar() if exact else F.col("median_price")
     return clean.agg(
         F.count_distinct("product_id").alias("unique_products"),
         F.sum("price").alias("_sum"),
@@ -137,7 +142,7 @@ def price_summary(clean: DataFrame, accuracy: int = 10000) -> DataFrame:
     ).select(
         F.col("unique_products").cast("bigint"),
         money_ratio(F.col("_sum"), F.col("_n")).alias("avg_price"),
-        F.col("median_price").cast("decimal(18,2)"),
+        median.cast("decimal(18,2)").alias("median_price"),
         "min_price",
         "max_price",
     )
@@ -163,15 +168,30 @@ def repeat_buyers(clean: DataFrame, min_purchases: int = 2) -> DataFrame:
 
 
 def repeat_buyer_events(clean: DataFrame, min_purchases: int = 2) -> DataFrame:
-    """The member table: every clean event, of any type, of a repeat buyer."""
-    return clean.join(repeat_buyers(clean, min_purchases), "user_id", "left_semi").select(*clean.columns)
+    """The member table: every clean event, of any type, of a repeat buyer.
+
+    The list of repeat buyers is written first: the join then reads two plain
+    shuffles, of which adaptive execution splits a very active account's rows
+    between tasks.
+    """
+    ensure_checkpoint_dir(clean.sparkSession)
+    buyers = repeat_buyers(clean, min_purchases).checkpoint()
+    return clean.join(buyers, "user_id", "left_semi").select(*clean.columns)
 
 
-def monthly_sales(members: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Members' purchase rows per calendar month: volume, revenue, mean and median price."""
+def monthly_sales(members: DataFrame, accuracy: int = 10000, exact: bool = False) -> DataFrame:
+    """Members' purchase rows per calendar month: volume, revenue, mean and median price.
+
+    The median is approximate or ``exact`` as in ``price_summary``.
+    """
+    sales = members.filter(is_type(PURCHASE)).select(
+        F.year("event_time").alias("year"), F.month("event_time").alias("month"), "price")
+    if exact:
+        report = monthly_sales(members, accuracy).drop("median_selling_price")
+        medians = exact_medians(sales, ["year", "month"], "price", "median_selling_price")
+        return report.join(medians, ["year", "month"], "left").orderBy(F.col("year").desc(), F.col("month").desc())
     return (
-        members.filter(is_type(PURCHASE))
-        .groupBy(F.year("event_time").alias("year"), F.month("event_time").alias("month"))
+        sales.groupBy("year", "month")
         .agg(
             F.count(F.lit(1)).alias("sales_volume"),
             F.sum("price").alias("_sum"),

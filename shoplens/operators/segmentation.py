@@ -40,21 +40,23 @@ def rfm_metrics(members: DataFrame, as_of: dt.date | None = None, min_purchases:
     default the date of the last member event overall. The anchor is a scalar
     subquery over the per-user table, so the event table is aggregated once.
     With ``min_purchases`` the input may be any clean event table: users with
-    fewer purchase rows are dropped before the anchor is taken.
+    fewer purchase rows are dropped before the anchor is taken. The date of
+    the user's last event stays as ``last_event_date``.
     """
     per_user = members.groupBy("user_id").agg(
-        F.max(F.to_date("event_time")).alias("_last"),
+        F.max(F.to_date("event_time")).alias("last_event_date"),
         count_where(is_type(PURCHASE)).alias("frequency"),
         money_sum("price", is_type(PURCHASE)).alias("monetary"),
     )
     if min_purchases is not None:
         per_user = per_user.filter(F.col("frequency") >= min_purchases)
-    anchor = F.lit(as_of) if as_of is not None else per_user.agg(F.max("_last")).scalar()
+    anchor = F.lit(as_of) if as_of is not None else per_user.agg(F.max("last_event_date")).scalar()
     return per_user.select(
         "user_id",
-        F.datediff(anchor, F.col("_last")).cast("int").alias("recency"),
+        F.datediff(anchor, F.col("last_event_date")).cast("int").alias("recency"),
         F.col("frequency").cast("bigint"),
         F.col("monetary").cast("decimal(28,2)"),
+        "last_event_date",
     )
 
 
@@ -183,29 +185,17 @@ def monthly_activation(seg: DataFrame) -> DataFrame:
     """Per observed month and tier: cumulative members, that month's buyers and the rate.
 
     A member joins the cumulative base in the month of their first event of
-    any type. Rather than a theta join of months against users, it counts new
-    members per first month and takes a running sum over the small
-    (tier x month) table.
+    any type. One aggregation reduces the events to a row per member and
+    month; new members and buyers are counted on it, and a running sum over
+    the small (tier x month) table gives the base.
     """
-    months = seg.select("user_segment", _month_index().alias("_m")).distinct()
-    firsts = seg.groupBy("user_id", "user_segment").agg(F.min(_month_index()).alias("_m"))
-    newcomers = firsts.groupBy("user_segment", "_m").agg(F.count(F.lit(1)).alias("_new"))
-    buyers = (
-        seg.filter(is_type(PURCHASE))
-        .groupBy("user_segment", _month_index().alias("_m"))
-        .agg(F.count_distinct("user_id").alias("active_buyers"))
-    )
+    active = seg.groupBy("user_id", "user_segment", _month_index().alias("_m")).agg(
+        F.bool_or(is_type(PURCHASE)).alias("_bought"))
+    first = F.min("_m").over(Window.partitionBy("user_id"))
+    months = active.withColumn("_first", first).groupBy("user_segment", "_m").agg(
+        count_where(F.col("_m") == F.col("_first")).alias("_new"), count_where(F.col("_bought")).alias("active_buyers"))
     running = Window.partitionBy("user_segment").orderBy("_m").rowsBetween(Window.unboundedPreceding, 0)
-    table = (
-        months.join(newcomers, ["user_segment", "_m"], "left")
-        .join(buyers, ["user_segment", "_m"], "left")
-        .select(
-            "user_segment",
-            "_m",
-            F.sum(F.coalesce("_new", F.lit(0))).over(running).alias("total_members"),
-            F.coalesce("active_buyers", F.lit(0)).alias("active_buyers"),
-        )
-    )
+    table = months.select("user_segment", "_m", F.sum("_new").over(running).alias("total_members"), "active_buyers")
     return table.select(
         F.floor(F.col("_m") / 12).cast("int").alias("year"),
         (F.pmod(F.col("_m"), F.lit(12)) + 1).cast("int").alias("month"),

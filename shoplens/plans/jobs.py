@@ -24,13 +24,14 @@ from shoplens.operators import (
     orders,
     promotions,
     quality,
+    reminders,
     segmentation,
     sessions,
     snapshots,
 )
 from shoplens.plans import maintenance, pipeline
 from shoplens.plans.storage import ensure_checkpoint_dir, new_run_folder
-from shoplens.sources import exports
+from shoplens.sources import events, exports
 from shoplens.sources.events import read_shop_events, table_path
 
 
@@ -88,9 +89,9 @@ def daily_price_history(spark: SparkSession, data_dir: str, product_id: int = 41
     return quality.daily_price_history(_clean(spark, data_dir), product_id)
 
 
-def price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct products and the mean, median and range of clean prices."""
-    return quality.price_summary(_clean(spark, data_dir))
+def price_summary(spark: SparkSession, data_dir: str, exact: bool = False) -> DataFrame:
+    """Distinct products and the mean, median (approximate or ``exact``) and range of clean prices."""
+    return quality.price_summary(_clean(spark, data_dir), exact=exact)
 
 
 def session_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,9 +105,14 @@ def build_member_events(spark: SparkSession, data_dir: str, folder: str | None =
     return pipeline.save_and_reload(spark, _members(spark, data_dir), f"{folder}/member_events", "overwrite")
 
 
-def monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Members' monthly purchase volume, revenue, mean and median price."""
-    return quality.monthly_sales(_members(spark, data_dir))
+def monthly_sales(spark: SparkSession, data_dir: str, exact: bool = False) -> DataFrame:
+    """Members' monthly purchase volume, revenue, mean and median price (approximate or ``exact``)."""
+    return quality.monthly_sales(_members(spark, data_dir), exact=exact)
+
+
+def monthly_median_order_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact median selling price and order value per month and tier, beside the mean."""
+    return orders.monthly_median_order_values(_seg(spark, data_dir))
 
 
 # ---------------------------------------------------------------- tiering
@@ -114,7 +120,7 @@ def monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_rfm_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each member's RFM metrics, quintile scores, weighted score, rank and tier."""
-    return _tiering(spark, data_dir).tiers
+    return _tiering(spark, data_dir).tiers.select(*segmentation.TIER_COLUMNS)
 
 
 def rfm_metric_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -234,18 +240,24 @@ def customer_order_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.customer_order_metrics(orders.session_orders(_seg(spark, data_dir)))
 
 
-def segment_order_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Average order value, orders per user, recency and purchase cycle per tier."""
-    seg = _seg(spark, data_dir)
-    return orders.segment_order_kpis(orders.customer_order_metrics(orders.session_orders(seg)), seg)
+def _order_kpis(tiering: pipeline.Tiering, as_of: dt.date | None) -> DataFrame:
+    # The last event date comes from the per-user table, so the events are read once.
+    date = F.lit(as_of) if as_of else tiering.tiers.agg(F.max("last_event_date")).scalar()
+    return orders.segment_order_kpis(orders.customer_order_metrics(orders.session_orders(tiering.seg)), date)
+
+
+def segment_order_kpis(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Average order value, orders per user, recency and purchase cycle per tier.
+
+    Recency counts up to ``as_of``, by default the date of the last member event.
+    """
+    return _order_kpis(_tiering(spark, data_dir), as_of)
 
 
-def segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One profile row per tier with shares, order economics and gaps to Gold."""
+def segment_profile(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """One profile row per tier with shares, order economics and gaps to Gold; ``as_of`` as in ``segment_order_kpis``."""
     tiering = _tiering(spark, data_dir)
-    seg = tiering.seg
-    kpis = orders.segment_order_kpis(orders.customer_order_metrics(orders.session_orders(seg)), seg)
-    return orders.segment_profile(segmentation.segment_revenue(tiering.tiers), kpis)
+    return orders.segment_profile(segmentation.segment_revenue(tiering.tiers), _order_kpis(tiering, as_of))
 
 
 def repeat_purchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -266,45 +278,89 @@ def first_purchase_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- promotions
 
 
+MIN_DISCOUNT = 0.30
+"""How far below its baseline a product's weekly price makes it a loss leader."""
+
+
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return promotions.basket_lines(_seg(spark, data_dir))
+
+
+def _saved_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Basket lines written once, for reports that go over them several times."""
+    return _lines(spark, data_dir).checkpoint()
+
+
 def weekly_product_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly mean purchase price per product and its baseline."""
-    return promotions.weekly_product_price(_seg(spark, data_dir))
+    return promotions.weekly_product_price(promotions.product_weeks(_lines(spark, data_dir)))
 
 
-def loss_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Product-weeks sold at least 30% below the product's baseline."""
-    return promotions.loss_leaders(promotions.weekly_product_price(_seg(spark, data_dir)), 0.30)
+def loss_leaders(spark: SparkSession, data_dir: str, min_discount: float = MIN_DISCOUNT) -> DataFrame:
+    """Product-weeks sold at least ``min_discount`` below the product's baseline."""
+    return promotions.loss_leaders(promotions.product_weeks(_lines(spark, data_dir)), min_discount)
 
 
 def session_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """One basket per purchasing session."""
-    return promotions.session_baskets(_seg(spark, data_dir))
+    return promotions.session_baskets(_lines(spark, data_dir))
 
 
-def _flagged_baskets(seg: DataFrame) -> DataFrame:
-    leaders = promotions.loss_leaders(promotions.weekly_product_price(seg), 0.30)
-    return promotions.loss_leader_baskets(promotions.session_baskets(seg), leaders, seg)
-
-
-def loss_leader_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
+def loss_leader_baskets(spark: SparkSession, data_dir: str, min_discount: float = MIN_DISCOUNT) -> DataFrame:
     """Baskets per tier flagged by whether they hold a loss leader of their week."""
-    return _flagged_baskets(_seg(spark, data_dir))
+    lines = _saved_lines(spark, data_dir)
+    leaders = promotions.loss_leaders(promotions.product_weeks(lines), min_discount)
+    return promotions.loss_leader_baskets(promotions.session_baskets(lines), leaders, lines)
 
 
-def weekly_promo_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_promo_performance(spark: SparkSession, data_dir: str, min_discount: float = MIN_DISCOUNT) -> DataFrame:
     """Weekly loss-leader basket report."""
-    return promotions.weekly_promo_performance(_flagged_baskets(_seg(spark, data_dir)))
+    return promotions.weekly_promo_performance(loss_leader_baskets(spark, data_dir, min_discount))
 
 
-def segment_basket_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_basket_lift(spark: SparkSession, data_dir: str, min_discount: float = MIN_DISCOUNT) -> DataFrame:
     """Basket lift and cherry-picking per tier over all weeks."""
-    return promotions.segment_basket_lift(_flagged_baskets(_seg(spark, data_dir)))
+    return promotions.segment_basket_lift(loss_leader_baskets(spark, data_dir, min_discount))
+
+
+def discount_threshold_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Basket lift and cherry-picking per tier for loss leaders at 20% and at 30% off."""
+    lines = _saved_lines(spark, data_dir)
+    return promotions.discount_threshold_comparison(lines, promotions.product_weeks(lines).checkpoint())
 
 
 def discount_depth_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases by discount depth of their product-week, with cumulative share."""
-    seg = _seg(spark, data_dir)
-    return promotions.discount_depth_distribution(seg, promotions.weekly_product_price(seg))
+    return promotions.discount_depth_distribution(promotions.product_weeks(_lines(spark, data_dir)))
+
+
+def promo_sales_uplift(spark: SparkSession, data_dir: str, min_discount: float = MIN_DISCOUNT) -> DataFrame:
+    """Units and revenue of each loss leader's week against the product's ordinary weeks."""
+    return promotions.promo_sales_uplift(promotions.product_weeks(_lines(spark, data_dir)).checkpoint(), min_discount)
+
+
+def promo_pair_lift(spark: SparkSession, data_dir: str, min_baskets: int = baskets.MIN_BASKETS) -> DataFrame:
+    """Lift of frequent product pairs inside loss-leader baskets against all baskets."""
+    lines = _saved_lines(spark, data_dir)
+    leaders = promotions.loss_leaders(promotions.product_weeks(lines), MIN_DISCOUNT)
+    return baskets.promo_pair_lift(promotions.session_baskets(lines), leaders, min_baskets)
+
+
+# ---------------------------------------------------------------- messages to members
+
+
+def crm_reminder_list(spark: SparkSession, data_dir: str, segment: str | None = "Silver") -> DataFrame:
+    """What each member of one tier left in the cart, its price then and now, and when to send the reminder."""
+    tiering = _tiering(spark, data_dir)
+    return reminders.crm_reminder_list(reminders.daily_activity(tiering.clean).checkpoint(), tiering.tiers, segment)
+
+
+def flash_deal_audience(spark: SparkSession, data_dir: str, segment: str | None = "Silver") -> DataFrame:
+    """Members of one tier who showed interest in a product now on deal but never bought it."""
+    tiering = _tiering(spark, data_dir)
+    weeks = promotions.product_weeks(promotions.basket_lines(tiering.seg)).checkpoint()
+    return reminders.flash_deal_audience(reminders.daily_activity(tiering.clean), tiering.tiers,
+                                         promotions.loss_leaders(weeks, MIN_DISCOUNT), segment)
 
 
 # ---------------------------------------------------------------- timing of one tier
@@ -398,6 +454,14 @@ def approx_top_viewed_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_top_viewed_products(_raw(spark, data_dir), 20)
 
 
+# ---------------------------------------------------------------- logs in local time
+
+
+def import_local_time_log(spark: SparkSession, data_dir: str, tz: str = "Pacific/Fiji") -> DataFrame:
+    """Reads the event times as the shop's local clock and converts them to UTC, marking clock changes."""
+    return events.import_local_time_log(_raw(spark, data_dir), tz)
+
+
 # ---------------------------------------------------------------- CSV exports
 
 

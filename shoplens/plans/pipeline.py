@@ -68,17 +68,16 @@ def tiers_from_clean(clean: DataFrame, settings: TieringSettings = TieringSettin
     metrics = rfm_metrics(clean, settings.as_of, min_purchases=settings.min_purchases).checkpoint(eager=True)
     scores = rfm_scores(metrics, settings.tiles, settings.weights, settings.partitions)
     tiers = rfm_tiers(scores, settings.cutoffs)
-    return tiers.select(*TIER_COLUMNS)
+    return tiers.select(*TIER_COLUMNS, "last_event_date")
 
 
 def tier_events(raw: DataFrame, settings: TieringSettings = TieringSettings()) -> Tiering:
     """The whole chain as lazy DataFrames (the scoring step checkpoints the small per-user table)."""
     clean = clean_events(raw)
-    members = repeat_buyer_events(clean, settings.min_purchases)
     tiers = tiers_from_clean(clean, settings)
     # Tiers hold members only, so joining clean events to them yields member events.
     seg = segmented_events(clean, tiers)
-    return Tiering(clean, members, tiers, seg, settings)
+    return Tiering(clean, seg.select(*clean.columns), tiers, seg, settings)
 
 
 def build_tables(spark: SparkSession, raw: DataFrame, folder: str,
