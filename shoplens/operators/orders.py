@@ -17,6 +17,7 @@ from shoplens.functions import (
     TIERS,
     cents,
     is_type,
+    money_pct,
     money_ratio,
     money_sum,
     pct,
@@ -35,15 +36,16 @@ def session_orders(seg: DataFrame) -> DataFrame:
     )
 
 
-def customer_order_metrics(orders: DataFrame) -> DataFrame:
-    """Per member: revenue, orders, active days and first and last purchase dates."""
-    return orders.groupBy("user_id", "user_segment").agg(
+def customer_order_metrics(orders: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Per member, and per value of ``keys``: revenue, orders, active days and first and last purchase dates."""
+    return orders.groupBy(*keys, "user_id", "user_segment").agg(
         F.sum("order_amount").cast("decimal(28,2)").alias("total_revenue"),
         F.count(F.lit(1)).cast("bigint").alias("total_orders"),
         F.count_distinct("order_date").cast("bigint").alias("active_days"),
         F.min("order_date").alias("first_purchase_date"),
         F.max("order_date").alias("last_purchase_date"),
     ).select(
+        *keys,
         "user_id",
         "user_segment",
         "total_revenue",
@@ -200,3 +202,25 @@ def monthly_median_order_values(seg: DataFrame) -> DataFrame:
         .join(exact_medians(values, keys, "value", "median_order_value"), keys)
         .select(*keys, "orders", "median_price", "median_order_value", "mean_order_value")
     )
+
+
+def linked_account_revenue(linked: DataFrame, tiers: DataFrame, clean: DataFrame) -> DataFrame:
+    """Per group of linked accounts: accounts by tier, purchases, revenue and its share of all revenue.
+
+    ``linked`` has user_id and group_id. Purchases are added up per user
+    first, so a group that holds most users is a sum of partial sums.
+    """
+    sales = clean.filter(is_type(PURCHASE)).groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("n"), money_sum("price").alias("spent"))
+    users = linked.select("group_id", "user_id").join(tiers.select("user_id", "user_segment"), "user_id", "left").join(
+        sales, "user_id", "left")
+    tier = F.col("user_segment")
+    total = clean.agg(money_sum("price", is_type(PURCHASE))).scalar()
+    return users.groupBy("group_id").agg(
+        F.count(F.lit(1)).alias("accounts"),
+        *(F.count_if(tier == name).alias(f"{name.lower()}_accounts") for name in TIERS),
+        F.count_if(tier.isNull()).alias("untiered_accounts"),
+        F.coalesce(F.sum("n"), F.lit(0)).alias("purchases"),
+        money_sum("spent").alias("revenue"),
+        money_sum("spent", tier.isNull()).alias("untiered_revenue"),
+    ).withColumn("revenue_share_pct", money_pct("revenue", total))

@@ -24,7 +24,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions import PURCHASE, count_where, is_type, money_sum
+from shoplens.functions import PURCHASE, count_where, is_type, money_sum, pct
+from shoplens.operators.orders import customer_order_metrics, segment_order_kpis
 from shoplens.operators.segmentation import rfm_scores, rfm_tiers
 
 SNAPSHOT_COLUMNS = ["snapshot_month", "user_id", "weighted_score", "user_segment"]
@@ -50,6 +51,13 @@ def month_range(first: str, last: str) -> list[str]:
     return [month_label(i) for i in range(parse_month(first), parse_month(last) + 1)]
 
 
+def _sessions_until(raw: DataFrame, last_month: int) -> tuple[DataFrame, DataFrame]:
+    """Rows with a session up to ``last_month``, and the month of each broken session's first price <= 0."""
+    after = last_month + 1
+    rows = raw.filter(F.col("user_session").isNotNull() & (F.col("event_time") < F.lit(dt.date(after // 12, after % 12 + 1, 1))))
+    return rows, rows.filter(F.col("price") <= 0).groupBy("user_session").agg(F.min(month_index()).alias("bad_month"))
+
+
 def session_months(raw: DataFrame, last_month: int) -> DataFrame:
     """One row per session, user and event month up to ``last_month`` with the session's first bad month.
 
@@ -58,33 +66,35 @@ def session_months(raw: DataFrame, last_month: int) -> DataFrame:
     pushes the price bound to Parquet, so adaptive execution can broadcast
     the small per-session result into the join.
     """
-    after = last_month + 1
-    cutoff = dt.date(after // 12, after % 12 + 1, 1)
-    rows = raw.filter(F.col("user_session").isNotNull() & (F.col("event_time") < F.lit(cutoff)))
+    rows, bad = _sessions_until(raw, last_month)
     reduced = rows.groupBy("user_session", "user_id", month_index().alias("month")).agg(
         F.max(F.to_date("event_time")).alias("last_date"),
         count_where(is_type(PURCHASE)).alias("purchases"),
         money_sum("price", is_type(PURCHASE)).alias("spend"),
     )
-    bad = rows.filter(F.col("price") <= 0).groupBy("user_session").agg(F.min(month_index()).alias("bad_month"))
     return reduced.join(bad, "user_session", "left")
 
 
-def snapshot_metrics(reduced: DataFrame, months: Sequence[int], min_purchases: int = 2) -> DataFrame:
-    """Per snapshot month and member: the RFM metrics over the rows of that snapshot.
+def in_snapshots(reduced: DataFrame, months: Sequence[int]) -> DataFrame:
+    """One copy of each row, which has ``month`` and ``bad_month``, for every snapshot that it belongs to.
 
-    A session-month row belongs to snapshot M when ``month <= M`` and the
-    session has no bad price up to M (``bad_month`` NULL or after M). Recency
-    is anchored, per snapshot, on the latest event date of its members.
+    A row belongs to snapshot M when ``month <= M`` and its session has no bad
+    price up to M (``bad_month`` NULL or after M).
     """
     first, last = min(months), max(months)
     upper = F.least(F.lit(last), F.coalesce(F.col("bad_month") - 1, F.lit(last)))
     lower = F.greatest(F.col("month"), F.lit(first))
-    fanned = reduced.filter(lower <= upper).select(
-        F.explode(F.sequence(lower, upper)).alias("snapshot"), "user_id", "last_date", "purchases", "spend"
-    ).filter(F.col("snapshot").isin(list(months)))
+    copies = reduced.filter(lower <= upper).select(F.explode(F.sequence(lower, upper)).alias("snapshot"), "*")
+    return copies.filter(F.col("snapshot").isin(list(months)))
+
+
+def snapshot_metrics(reduced: DataFrame, months: Sequence[int], min_purchases: int = 2) -> DataFrame:
+    """Per snapshot month and member: the RFM metrics over the rows of that snapshot.
+
+    Recency is anchored, per snapshot, on the latest event date of its members.
+    """
     per_user = (
-        fanned.groupBy("snapshot", "user_id")
+        in_snapshots(reduced, months).groupBy("snapshot", "user_id")
         .agg(
             F.max("last_date").alias("_last"),
             F.sum("purchases").alias("frequency"),
@@ -119,6 +129,50 @@ def monthly_rfm_snapshots(raw: DataFrame, months: Sequence[str], tiles: int = 5,
     return tiers.select(label[F.col("snapshot")].alias("snapshot_month"), "user_id", "weighted_score", "user_segment")
 
 
+def monthly_order_kpis(raw: DataFrame, snapshots: DataFrame, months: Sequence[str]) -> DataFrame:
+    """``segment_order_kpis`` as of each month end, with the tiers of that month's snapshot.
+
+    Figures are cumulative from the start of the log, and recency counts to
+    the last day of the month. The log is read once: purchases are reduced to
+    orders, and each order goes to the snapshots that it belongs to. A session
+    that gets a bad price later only counts in the snapshots before.
+    """
+    index = [parse_month(m) for m in months]
+    rows, bad = _sessions_until(raw, max(index))
+    sold = rows.filter(is_type(PURCHASE)).groupBy(
+        "user_session", "user_id", F.to_date("event_time").alias("order_date")).agg(money_sum("price").alias("order_amount"))
+    dated = sold.withColumn("month", month_index("order_date")).join(bad, "user_session", "left")
+    month = F.date_format(F.make_date(F.floor(F.col("snapshot") / 12), F.pmod("snapshot", F.lit(12)) + 1, F.lit(1)), "yyyy-MM")
+    orders = in_snapshots(dated, index).withColumn("snapshot_month", month).join(
+        snapshots.select("snapshot_month", "user_id", "user_segment"), ["snapshot_month", "user_id"])
+    metrics = customer_order_metrics(orders, ["snapshot_month"])
+    return segment_order_kpis(metrics, F.last_day(F.to_date("snapshot_month", "yyyy-MM")), ["snapshot_month"])
+
+
+REPURCHASE_DAYS = 30
+
+
+def segment_repurchase_rates(snapshots: DataFrame, clean: DataFrame, last_date: F.Column) -> DataFrame:
+    """Per month-end snapshot and tier: members, and those who bought within the next REPURCHASE_DAYS days.
+
+    ``last_date`` is the last day that the log covers. ``observed_days`` tells
+    how much of a window it covers; without any the rate is NULL.
+    """
+    day, first = F.to_date("event_time"), F.trunc("day", "month")
+    days = clean.filter(is_type(PURCHASE)).select("user_id", day.alias("day")).distinct()
+    # A window starts on the first of a month and can reach into the month after.
+    starts = days.select("user_id", "day", F.explode(F.array(first, F.add_months(first, -1))).alias("start"))
+    bought = starts.filter(F.datediff("day", "start") < REPURCHASE_DAYS).select(
+        "user_id", F.date_format(F.add_months("start", -1), "yyyy-MM").alias("snapshot_month")).distinct()
+    members = snapshots.join(bought.withColumn("again", F.lit(1)), ["snapshot_month", "user_id"], "left")
+    start = F.add_months(F.to_date("snapshot_month", "yyyy-MM"), 1)
+    observed = F.greatest(F.lit(0), F.least(F.lit(REPURCHASE_DAYS), F.datediff(last_date, start) + 1))
+    return members.groupBy("snapshot_month", "user_segment").agg(
+        F.count(F.lit(1)).alias("members"), F.count("again").alias("repurchasers")
+    ).withColumn("observed_days", observed.cast("int")).withColumn(
+        "repurchase_rate_pct", F.when(F.col("observed_days") > 0, pct("repurchasers", "members")))
+
+
 def tier_transitions(snapshots: DataFrame, months: Sequence[str]) -> DataFrame:
     """Users moving between tiers from each snapshot month to the next.
 

@@ -509,6 +509,21 @@ def tier_transitions(spark: SparkSession, data_dir: str, first: str = SNAPSHOT_F
     return snapshots.tier_transitions(written, months)
 
 
+def monthly_order_kpis(spark: SparkSession, data_dir: str, first: str = SNAPSHOT_FIRST,
+                       last: str = SNAPSHOT_LAST) -> DataFrame:
+    """Order value, order frequency, recency and purchase cycle per tier as of each month end."""
+    snaps = monthly_rfm_snapshots(spark, data_dir, first, last)
+    return snapshots.monthly_order_kpis(_raw(spark, data_dir), snaps, _snapshot_months(first, last))
+
+
+def segment_repurchase_rates(spark: SparkSession, data_dir: str, first: str = SNAPSHOT_FIRST,
+                             last: str = SNAPSHOT_LAST) -> DataFrame:
+    """Share of each month-end tier's members who buy again within 30 days."""
+    last_date = _raw(spark, data_dir).agg(F.max(F.to_date("event_time"))).scalar()
+    return snapshots.segment_repurchase_rates(
+        monthly_rfm_snapshots(spark, data_dir, first, last), _clean(spark, data_dir), last_date)
+
+
 # ---------------------------------------------------------------- baskets and graphs
 
 
@@ -546,6 +561,12 @@ def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def linked_account_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and tier mix of each group of linked accounts."""
+    tiering = _tiering(spark, data_dir)
+    return orders.linked_account_revenue(linked_accounts(spark, data_dir), tiering.tiers, tiering.clean)
+
+
 # ---------------------------------------------------------------- incremental tables
 
 FIRST_LOAD_BEFORE = dt.datetime(2020, 1, 15)
