@@ -76,14 +76,14 @@ def _strength(groups: DataFrame, parent_share: str) -> float:
 def host_reputations(outcomes: DataFrame, z: float = 2.0) -> DataFrame:
     """Per host of ``outcomes`` (host, good): pages ``n``, ``good`` ones, posterior ``share`` and its ``upper`` bound.
 
-    ``good`` is a boolean; rows where it or the host is null are not
-    labelled and count for nothing. The bound lies ``z`` standard deviations
+    ``good`` is a boolean; rows where it is null, or the host is null or
+    empty, are not labelled and count for nothing. The bound lies ``z`` standard deviations
     of the posterior above its mean. Without any labelled row the result is
     empty. The per-host counts are aggregated before anything is joined, so
     a host with a third of all pages costs one row.
     """
     ensure_checkpoint_dir(outcomes.sparkSession)
-    labelled = outcomes.where("host IS NOT NULL AND good IS NOT NULL")
+    labelled = outcomes.where("host <> '' AND good IS NOT NULL")
     hosts = labelled.groupBy("host").agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("good").cast("int")).alias("good"))
     domain, suffix = _levels(F.col("host"))
     hosts = hosts.select("*", domain.alias("domain"), suffix.alias("suffix")).checkpoint()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -10,6 +11,9 @@ from html import unescape
 _PARTS = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|</([a-zA-Z][^\s>/]*)[^>]*>"
     r"|<([a-zA-Z][^\s>/]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|([^<]+|<)", re.DOTALL)
+# The same for pages with a quotation mark that is never closed: quotation marks mean nothing.
+_PLAIN_PARTS = re.compile(
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|</([a-zA-Z][^\s>/]*)[^>]*>|<([a-zA-Z][^\s>/]*)([^>]*)>|([^<]+|<)", re.DOTALL)
 _NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _HIDDEN = re.compile(r"""(?:^|\s)(?:hidden(?:\s|=|$)|aria-hidden\s*=\s*["']?true)""", re.IGNORECASE)
 
@@ -52,6 +56,7 @@ def read_blocks(html: str) -> Page:
     """
     blocks: list[tuple[str, bool, bool, bool]] = []
     open_tags: list[tuple[str, bool]] = []
+    open_names: Counter[str] = Counter()
     text: list[str] = []
     depth = {"article": 0, "main": 0}
     seen = {"article": False, "main": False}
@@ -68,17 +73,25 @@ def read_blocks(html: str) -> Page:
     def pop() -> str:
         nonlocal furniture
         name, is_furniture = open_tags.pop()
+        open_names[name] -= 1
         furniture -= is_furniture
         if name in depth:
             depth[name] -= 1
         return name
 
+    # Behind the last ">" no tag ends; looking for one from every "<" would take time with the square of their number.
+    last_end = html.rfind(">")
+    parts = _PARTS
     position = 0
     while position < len(html):
-        part = _PARTS.match(html, position)
-        if part is None:  # a tag that never ends
+        if position > last_end:
+            text.append(html[position:].partition("<!--")[0])
+            break
+        part = parts.match(html, position)
+        if part is None:  # a tag that never ends, because of an open quotation mark
             text.append(html[position])
             position += 1
+            parts = _PLAIN_PARTS
             continue
         position = part.end()
         closing, opening, attributes, words = part.groups()
@@ -90,7 +103,7 @@ def read_blocks(html: str) -> Page:
                 end_block()
             if name in HEADINGS:
                 heading = 0
-            if any(name == tag for tag, _ in open_tags):
+            if open_names[name]:
                 end_block()
                 while pop() != name:
                     pass
@@ -120,6 +133,7 @@ def read_blocks(html: str) -> Page:
                 if is_furniture:
                     end_block()
                 open_tags.append((name, is_furniture))
+                open_names[name] += 1
                 furniture += is_furniture
                 if name in depth:
                     depth[name] += 1

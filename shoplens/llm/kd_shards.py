@@ -1,10 +1,12 @@
 """Shards of near-equal size from a k-d tree over document metadata.
 
-The tree starts with all documents in one leaf. Each round splits every leaf
-that is over the target size at the weighted median of its widest metadata
-dimension (the one whose values span the largest part of their overall range),
-so a shard holds documents that are alike in language, source or length. A
-median is found by distributed histograms over ever narrower value ranges; only
+The tree starts with all documents in one leaf, which has to give a stated
+number of shards. Each round splits every leaf that still has to give several
+at the weighted median of its widest metadata dimension (the one whose values
+span the largest part of their overall range), until all leaves are down to the
+size of a shard. So a shard holds documents that are alike in language, source
+or length. Where an odd number of shards is left, the cut lies in proportion. A
+cut is found by distributed histograms over ever narrower value ranges; only
 one row per leaf reaches the driver. Equal values are ordered by a hash of the
 document id, so one value that holds a third of all documents is split as well.
 """
@@ -38,8 +40,8 @@ def _per_leaf(values: dict[int, object], otherwise: object = None) -> Column:
     return out.otherwise(F.lit(otherwise))
 
 
-def _medians(placed: DataFrame, totals: dict[int, int], weight: str) -> dict[int, int]:
-    """A position per leaf at or below which half of the leaf's weight lies, up to MEDIAN_PRECISION."""
+def _cuts(placed: DataFrame, totals: dict[int, int], goals: dict[int, float], weight: str) -> dict[int, int]:
+    """A position per leaf at or below which its goal of weight lies, up to MEDIAN_PRECISION of its total."""
     low, below, cuts = dict.fromkeys(totals, 0), dict.fromkeys(totals, 0), {}
     shift = 2 * VALUE_BITS
     while len(cuts) < len(totals):
@@ -49,7 +51,7 @@ def _medians(placed: DataFrame, totals: dict[int, int], weight: str) -> dict[int
         sums = placed.where(F.col("leaf").isin(open_leaves)).select("leaf", bucket.alias("bucket"), weight).where(
             F.col("bucket").between(0, (1 << BUCKET_BITS) - 1)).groupBy("leaf", "bucket").agg(F.sum(weight).alias("w"))
         running = sums.withColumn("upto", F.sum("w").over(Window.partitionBy("leaf").orderBy("bucket")))
-        reached = running.where(2 * (F.col("upto") + _per_leaf(below, 0)) >= _per_leaf(totals, 0))
+        reached = running.where(F.col("upto") + _per_leaf(below, 0) >= _per_leaf(goals, 0.0))
         for row in reached.groupBy("leaf").agg(F.min(F.struct("bucket", "upto", "w")).alias("cut")).collect():
             low[row.leaf] += row.cut.bucket << shift
             below[row.leaf] += row.cut.upto - row.cut.w
@@ -58,37 +60,67 @@ def _medians(placed: DataFrame, totals: dict[int, int], weight: str) -> dict[int
     return cuts
 
 
-def kd_tree_leaves(meta: DataFrame, dimensions: Sequence[str], weight: str, target: float,
+def kd_tree_leaves(meta: DataFrame, dimensions: Sequence[str], weight: str, n_leaves: int,
                    id_col: str = "doc_id") -> DataFrame:
-    """Adds ``leaf`` (0, 1, ...) to each row of ``meta``: leaves of about ``target`` weight at most.
+    """Adds ``leaf`` (0 to ``n_leaves`` - 1) to each row of ``meta``: leaves of near-equal weight.
 
     ``dimensions`` are whole-number columns (null counts as 0, values beyond
-    31 bits as the limit). A leaf over the target is halved again, unless
-    all its rows share one position, as a single document does. ``meta`` is
-    read several times and checkpointed each round, so pass a narrow, checkpointed table. An empty table
-    stays empty. Rows that repeat an id and its values stay together.
+    31 bits as the limit); weights are positive. A document heavier than an
+    even share gets a leaf of its own, and the tree deals the others into the
+    rest. After each cut, a side has to give leaves in proportion to its weight.
+    Rows that all share one position are not split; where they should have
+    been, or where there are fewer documents than leaves, some stay empty.
+    ``meta`` is read several times and checkpointed each round, so pass a
+    narrow, checkpointed table. An empty table stays empty. Rows that repeat an
+    id and its values stay together.
     """
     spans = meta.agg(*[(F.max(d) - F.min(d)).alias(f"span{k}") for k, d in enumerate(dimensions)]).first()
     width = [max(1, spans[k] or 0) for k in range(len(dimensions))]
-    tree = meta.withColumn("leaf", F.lit(0))
-    n_leaves, whole = 1, set()
-    while True:
-        leaves = tree.groupBy("leaf").agg(F.sum(weight).alias("total"), *[
-            ((F.max(d) - F.min(d)) / width[k]).alias(f"span{k}") for k, d in enumerate(dimensions)]).collect()
-        large = {row.leaf: row for row in leaves if row.total > target and row.leaf not in whole}
-        if not large:
-            return tree
+    alone = _heavier_than_a_share(meta, weight, n_leaves, id_col)
+    tree = meta.where(~F.coalesce(F.col(id_col).isin(alone), F.lit(False))).withColumn("leaf", F.lit(0)) if alone else (
+        meta.withColumn("leaf", F.lit(0)))
+    # How many leaves each present one still has to give; it keeps its own number and the ones that follow.
+    due = {0: n_leaves - len(alone)}
+    while max(due.values()) > 1:
+        leaves = {row.leaf: row for row in tree.where(F.col("leaf").isin([n for n in due if due[n] > 1])).groupBy("leaf").agg(
+            F.sum(weight).alias("total"), *[((F.max(d) - F.min(d)) / width[k]).alias(f"span{k}")
+                                            for k, d in enumerate(dimensions)]).collect()}
+        if not leaves:
+            break
         widest = {leaf: max(dimensions, key=lambda d, row=row: row[f"span{dimensions.index(d)}"] or 0)
-                  for leaf, row in large.items()}
+                  for leaf, row in leaves.items()}
         placed = tree.withColumn(
             "position", _per_leaf({n: _position(d, id_col) for n, d in widest.items()})).checkpoint()
-        cuts = _medians(placed, {leaf: row.total for leaf, row in large.items()}, weight)
-        split = placed.where(F.col("position") > _per_leaf(cuts)).select("leaf").distinct().collect()
-        whole |= set(cuts) - {row.leaf for row in split}
-        upper = {row.leaf: n_leaves + k for k, row in enumerate(sorted(split))}
-        n_leaves += len(upper)
+        totals = {leaf: row.total for leaf, row in leaves.items()}
+        cuts = _cuts(placed, totals, {n: float(total * (due[n] // 2) / due[n]) for n, total in totals.items()}, weight)
+        above = {row.leaf: row.w for row in placed.where(F.col("position") > _per_leaf(cuts)).groupBy("leaf").agg(
+            F.sum(weight).alias("w")).collect()}
+        upper = {}
+        for leaf, total in totals.items():
+            given = due[leaf]
+            if leaf not in above:
+                due[leaf] = 1
+                continue
+            due[leaf] = min(given - 1, max(1, round(given * (1 - above[leaf] / total))))
+            upper[leaf] = leaf + due[leaf]
+            due[upper[leaf]] = given - due[leaf]
         tree = placed.withColumn("leaf", F.when(F.col("position") > _per_leaf(cuts), _per_leaf(upper)).otherwise(
             F.col("leaf"))).drop("position")
+    for k, document in enumerate(alone, n_leaves - len(alone)):
+        tree = tree.unionByName(meta.where(F.col(id_col) == document).withColumn("leaf", F.lit(k)))
+    return tree
+
+
+def _heavier_than_a_share(meta: DataFrame, weight: str, n_leaves: int, id_col: str) -> list:
+    """Ids of the documents that weigh more than an even share of what is left; fewer than ``n_leaves``."""
+    left = meta.agg(F.sum(weight)).first()[0] or 0
+    alone = []
+    for row in meta.where(F.col(id_col).isNotNull()).orderBy(F.col(weight).desc(), id_col).limit(n_leaves - 1).collect():
+        if row[id_col] in alone or row[weight] * (n_leaves - len(alone)) <= left:
+            break
+        alone.append(row[id_col])
+        left -= row[weight]
+    return alone
 
 
 def number_slots(shards: DataFrame, shard: str, id_col: str = "doc_id") -> DataFrame:

@@ -87,8 +87,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
         F.shiftright(F.crc32(F.col("lang").cast("binary")), 1).alias("lang_code"),
         F.shiftright(F.crc32(F.col("source").cast("binary")), 1).alias("source_code")).checkpoint()
-    total = meta.agg(F.sum("size")).first()[0] or 0
-    leaves = kd_shards.kd_tree_leaves(meta, ("lang_code", "source_code", "size"), "size", 1.2 * total / 8)
+    leaves = kd_shards.kd_tree_leaves(meta, ("lang_code", "source_code", "size"), "size", 8)
     return kd_shards.number_slots(leaves, "leaf").select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), F.col("leaf").cast("int").alias("shard"),
         F.col("slot").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard"))

@@ -275,8 +275,7 @@ def test_katz_scores_match_a_plain_computation(docs):
 def test_shards_are_even_and_slots_gapless(spark):
     rows = [(i, 1 + i % 7, 3 if i % 3 else i % 11) for i in range(4000)]
     meta = spark.createDataFrame(rows, "doc_id long, size long, source long").checkpoint()
-    total = sum(r[1] for r in rows)
-    shards = kd_shards.number_slots(kd_shards.kd_tree_leaves(meta, ["source", "size"], "size", 1.2 * total / 4), "leaf")
+    shards = kd_shards.number_slots(kd_shards.kd_tree_leaves(meta, ["source", "size"], "size", 4), "leaf")
     out = shards.collect()
     sizes, slots = Counter(), {}
     for r in out:
@@ -286,6 +285,20 @@ def test_shards_are_even_and_slots_gapless(spark):
     assert max(sizes.values()) < 1.02 * min(sizes.values())
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
     one = meta.where("doc_id = 5")
-    assert [r.leaf for r in kd_shards.kd_tree_leaves(one, ["source"], "size", 1).collect()] == [0]
-    assert kd_shards.kd_tree_leaves(meta.where("false"), ["source"], "size", 1).count() == 0
+    assert [0 <= r.leaf < 8 for r in kd_shards.kd_tree_leaves(one, ["source"], "size", 8).collect()] == [True]
+    assert kd_shards.kd_tree_leaves(meta.where("false"), ["source"], "size", 8).count() == 0
 
+
+@pytest.mark.parametrize("share", [0.05, 0.3, 0.8])
+def test_one_large_document_leaves_eight_shards(spark, share):
+    size = round(3000 * 10 * share / (1 - share))
+    rows = [(i, 10, i % 5) for i in range(3000)] + [(3000, size, 2)]
+    meta = spark.createDataFrame(rows, "doc_id long, size long, source long").checkpoint()
+    sizes = Counter()
+    for r in kd_shards.kd_tree_leaves(meta, ["source", "size"], "size", 8).collect():
+        sizes[r.leaf] += r.size
+    assert set(sizes) == set(range(8))
+    others = sorted(sizes.values())[: 7 if share > 1 / 8 else 8]
+    assert max(others) <= 1.35 * sum(others) / len(others)
+    few = kd_shards.kd_tree_leaves(meta.where("doc_id < 5"), ["source"], "size", 8).collect()
+    assert len({r.leaf for r in few}) == 5 and all(0 <= r.leaf < 8 for r in few)
