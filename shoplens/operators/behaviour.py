@@ -262,3 +262,28 @@ def weekday_hour_heatmap(seg: DataFrame) -> DataFrame:
         F.col("purchase_count").cast("bigint"),
         pct("purchase_count", F.sum("purchase_count").over(Window.partitionBy("user_segment"))).alias("tier_share_pct"),
     )
+
+
+def next_day_conversion(seg: DataFrame, last_date: F.Column, segment: str | None = "Silver") -> DataFrame:
+    """Per browsing hour: weekdays on which members looked but did not buy, and how many bought the next day.
+
+    A day counts in each of its browsing hours. ``last_date``, the last day of
+    the log, is left out, as its next day is unseen. Events are reduced to one
+    row per user and day first, which the calendar bounds.
+    """
+    events = seg if segment is None else seg.filter(F.col("user_segment") == segment)
+    hour, bought = F.hour("event_time"), is_type(PURCHASE)
+    days = events.groupBy("user_id", F.to_date("event_time").alias("day")).agg(
+        F.collect_set(F.when(F.col("event_type").isin(VIEW, CART), hour)).alias("hours"),
+        F.coalesce(F.bool_or(bought), F.lit(False)).alias("bought"),
+        F.coalesce(F.bool_or(bought & hour.between(9, 13)), F.lit(False)).alias("morning"))
+    following = F.lead(F.struct("day", "bought", "morning")).over(Window.partitionBy("user_id").orderBy("day"))
+    browsed = days.withColumn("next", following).filter(
+        ~F.col("bought") & F.dayofweek("day").between(2, 6) & (F.col("day") < last_date))
+    next_day = F.col("next.day") == F.date_add("day", 1)
+    per = browsed.select(F.explode("hours").alias("hour_of_day"), (next_day & F.col("next.bought")).alias("b"),
+                         (next_day & F.col("next.morning")).alias("m")).groupBy("hour_of_day").agg(
+        F.count(F.lit(1)).alias("browsing_days"), count_where(F.col("b")).alias("next_day_buys"),
+        count_where(F.col("m")).alias("next_morning_buys"))
+    return per.select("*", (100 * F.col("next_day_buys") / F.col("browsing_days")).alias("next_day_pct"),
+                      (100 * F.col("next_morning_buys") / F.col("browsing_days")).alias("next_morning_pct"))

@@ -239,3 +239,25 @@ def discount_threshold_comparison(lines: DataFrame, weeks: DataFrame, percents:
     reports = [segment_basket_lift(loss_leader_baskets(baskets, loss_leaders(weeks, percent / 100), lines)).select(
         F.lit(percent).alias("min_discount_pct"), "*") for percent in percents]
     return functools.reduce(DataFrame.unionByName, reports)
+
+
+def promo_buyer_returns(orders: DataFrame, flagged: DataFrame, last_date: F.Column, days: int = 30) -> DataFrame:
+    """Per tier: how many buyers return within ``days`` of their first loss-leader basket and of their first normal one.
+
+    ``orders`` are ``session_orders`` and ``flagged`` are ``loss_leader_baskets``.
+    Baskets too close to ``last_date``, the end of the log, are left out.
+    """
+    baskets = orders.groupBy("user_id", "user_segment", "user_session").agg(F.max("order_date").alias("day"))
+    firsts = baskets.join(flagged.select("user_session", "user_segment", "has_loss_leader"), ["user_session", "user_segment"]
+                          ).groupBy("user_id", "user_segment", "has_loss_leader").agg(F.min("day").alias("day"))
+    observed = firsts.filter(F.date_add("day", days) <= last_date)
+    after = F.datediff("order_date", "day")
+    # At most two rows per user meet the user's order days.
+    per_day = orders.groupBy("user_id", "order_date").agg(F.count(F.lit(1)).alias("n"))
+    followed = observed.join(per_day, "user_id").groupBy("user_id", "user_segment", "has_loss_leader").agg(
+        F.coalesce(F.sum(F.when(after.between(1, days), F.col("n"))), F.lit(0)).alias("n"))
+    return followed.groupBy("user_segment", "has_loss_leader").agg(
+        F.count(F.lit(1)).alias("buyers"), count_where(F.col("n") > 0).alias("returned"), F.sum("n").alias("_n")
+    ).select("user_segment", "has_loss_leader", "buyers", "returned",
+             (100 * F.col("returned") / F.col("buyers")).alias("return_rate_pct"),
+             (F.col("_n") / F.col("buyers")).alias("avg_followup_orders"))

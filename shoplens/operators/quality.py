@@ -7,6 +7,8 @@ per-session reports never see half a session.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -354,3 +356,57 @@ def daily_kpis(clean: DataFrame) -> DataFrame:
         )
         .orderBy("event_date")
     )
+
+
+def monthly_revenue_restatements(raw: DataFrame) -> DataFrame:
+    """How each month's clean sales grow and shrink from one month-start report to the next while late rows load.
+
+    A report cleans the rows loaded before its date, so a late bad price takes
+    back sales of its session that earlier reports counted. Sales are
+    therefore changes: they are added in the first report that has their row
+    and taken back in the first that has the bad price. Running sums over
+    these few changes give every report from one read of the log.
+    """
+    def month_of(ts: str) -> F.Column:
+        return F.year(ts) * 12 + F.month(ts) - 1
+
+    sessions = raw.filter(F.col("user_session").isNotNull())
+    sold = sessions.filter(is_type(PURCHASE)).groupBy(
+        "user_session", month_of("event_time").alias("month"), (month_of("loaded_at") + 1).alias("since")
+    ).agg(F.count(F.lit(1)).alias("n"), money_sum("price").alias("amount"))
+    broken = sessions.filter(F.col("price") <= 0).groupBy("user_session").agg((F.min(month_of("loaded_at")) + 1).alias("until"))
+    counted = sold.join(broken, "user_session", "left").filter(F.col("until").isNull() | (F.col("since") < F.col("until")))
+    change = F.explode(F.array(
+        F.struct(F.col("since").alias("report"), "n", "amount"),
+        F.struct(F.col("until").alias("report"), (-F.col("n")).alias("n"), (-F.col("amount")).cast("decimal(28,2)").alias("amount")),
+    )).alias("c")
+    changes = counted.select("month", change).filter(F.col("c.report").isNotNull()).groupBy(
+        "month", F.greatest(F.col("c.report"), F.col("month") + 1).alias("report")
+    ).agg(F.sum("c.n").alias("n"), F.sum("c.amount").alias("amount"))
+
+    last = raw.agg(F.greatest(F.max(month_of("event_time")), F.max(month_of("loaded_at"))) + 1).scalar()
+    reports = raw.filter(is_type(PURCHASE)).select(month_of("event_time").alias("month")).distinct().select(
+        "month", F.explode(F.sequence(F.col("month") + 1, last)).alias("report"))
+    so_far = Window.partitionBy("month").orderBy("report").rowsBetween(Window.unboundedPreceding, 0)
+    whole = Window.partitionBy("month")
+    totals = reports.join(changes, ["month", "report"], "left").select(
+        "month", "report", F.coalesce(F.sum("n").over(so_far), F.lit(0)).alias("purchases"),
+        F.coalesce(F.sum("amount").over(so_far), F.lit(0)).cast("decimal(28,2)").alias("revenue"),
+        F.coalesce(F.sum("amount").over(whole), F.lit(0)).cast("double").alias("final"))
+
+    def first_day(month: str) -> F.Column:
+        return F.make_date(F.floor(F.col(month) / 12), F.pmod(month, F.lit(12)) + 1, F.lit(1))
+
+    return totals.select(
+        F.date_format(first_day("month"), "yyyy-MM").alias("event_month"), first_day("report").alias("report_date"),
+        "purchases", "revenue",
+        F.when(F.col("final") != 0, 100 * F.col("revenue").cast("double") / F.col("final")).alias("share_of_final_pct"))
+
+
+def reconcile(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows, users, sessions, purchases and revenue of each event table, one row per table."""
+    return functools.reduce(DataFrame.unionByName, [table.agg(
+        F.count(F.lit(1)).alias("row_count"), F.count_distinct("user_id").alias("users"),
+        F.count_distinct("user_session").alias("sessions"), count_where(is_type(PURCHASE)).alias("purchases"),
+        money_sum("price", is_type(PURCHASE)).alias("revenue"),
+    ).select(F.lit(name).alias("table_name"), "*") for name, table in tables.items()])

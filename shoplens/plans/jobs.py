@@ -134,6 +134,13 @@ def build_segmented_events(spark: SparkSession, data_dir: str, folder: str | Non
     return pipeline.build_tables(spark, _raw(spark, data_dir), folder).seg
 
 
+def rebuild_shop_tables(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Rebuilds the clean, member and tiered tables in ``folder``, replacing earlier ones, and reconciles them with the log."""
+    raw = _raw(spark, data_dir)
+    built = pipeline.build_tables(spark, raw, folder or new_run_folder(spark, "shop-tables"))
+    return quality.reconcile({"raw": raw, "clean": built.clean, "members": built.members, "tiered": built.seg})
+
+
 def segment_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Members, purchase volume, revenue, revenue share and revenue per user of each tier."""
     return segmentation.segment_revenue(_tiering(spark, data_dir).tiers)
@@ -167,6 +174,11 @@ def late_arrival_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.late_arrival_audit(_raw(spark, data_dir))
 
 
+def monthly_revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's sales as reported at every later month start, while late rows load."""
+    return quality.monthly_revenue_restatements(_raw(spark, data_dir))
+
+
 def shared_session_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Session ids used by more than one user."""
     return quality.shared_session_audit(_raw(spark, data_dir))
@@ -240,9 +252,13 @@ def customer_order_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.customer_order_metrics(orders.session_orders(_seg(spark, data_dir)))
 
 
+def _last_date(tiering: pipeline.Tiering) -> F.Column:
+    """The date of the last member event, from the per-user table, so that the events are read once."""
+    return tiering.tiers.agg(F.max("last_event_date")).scalar()
+
+
 def _order_kpis(tiering: pipeline.Tiering, as_of: dt.date | None) -> DataFrame:
-    # The last event date comes from the per-user table, so the events are read once.
-    date = F.lit(as_of) if as_of else tiering.tiers.agg(F.max("last_event_date")).scalar()
+    date = F.lit(as_of) if as_of else _last_date(tiering)
     return orders.segment_order_kpis(orders.customer_order_metrics(orders.session_orders(tiering.seg)), date)
 
 
@@ -346,6 +362,15 @@ def promo_pair_lift(spark: SparkSession, data_dir: str, min_baskets: int = baske
     return baskets.promo_pair_lift(promotions.session_baskets(lines), leaders, min_baskets)
 
 
+def promo_buyer_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buyers returning within 30 days of a loss-leader basket and of a normal one, per tier."""
+    tiering = _tiering(spark, data_dir)
+    lines = promotions.basket_lines(tiering.seg).checkpoint()
+    leaders = promotions.loss_leaders(promotions.product_weeks(lines), MIN_DISCOUNT)
+    flagged = promotions.loss_leader_baskets(promotions.session_baskets(lines), leaders, lines)
+    return promotions.promo_buyer_returns(orders.session_orders(tiering.seg).checkpoint(), flagged, _last_date(tiering))
+
+
 # ---------------------------------------------------------------- messages to members
 
 
@@ -416,6 +441,12 @@ def views_before_first_purchase(spark: SparkSession, data_dir: str, segment: str
     return behaviour.views_before_first_purchase(_seg(spark, data_dir), segment)
 
 
+def next_day_conversion(spark: SparkSession, data_dir: str, segment: str | None = "Silver") -> DataFrame:
+    """How often one tier's members who browsed without buying buy the next day, per browsing hour."""
+    tiering = _tiering(spark, data_dir)
+    return behaviour.next_day_conversion(tiering.seg, _last_date(tiering), segment)
+
+
 def weekday_hour_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases per tier by weekday and hour."""
     return behaviour.weekday_hour_heatmap(_seg(spark, data_dir))
