@@ -10,11 +10,14 @@
    texts exactly at it share none with a chance of at most ``MISS_CHANCE``.
 3. Inside a cluster, similarity is computed on the full shingle sets. Members
    are dealt into blocks of bounded size together with a few hub documents,
-   which links most of a large group in one linear pass. Whatever is not in a
-   large cluster's main component is then compared with every block, so no
-   link between different components is missed and no task holds a whole
-   group.
-4. Verified links are joined into connected components, named by their
+   which links most of a large group in one linear pass.
+4. What that pass leaves apart in a large cluster is compared again only where
+   it can be similar: two sets at the wanted similarity share at least one of
+   their rarest shingles, whatever order says what is rare. Pages that have
+   just a template in common share none, so a large site costs no more per
+   page than a small one. Sets that do share one form new, smaller clusters,
+   compared block by block, so no link is missed and no task holds a group.
+5. Verified links are joined into connected components, named by their
    smallest document id.
 """
 
@@ -38,6 +41,7 @@ BINS = 240  # a sketch has more for similarities below 5%
 MISS_CHANCE = 1e-5
 BLOCK_DOCS = 512
 HUBS = 8
+SAMPLE = 32  # members of a cluster that tell its common shingles from rare ones
 _COLUMNS_AT_ONCE = 8192
 
 
@@ -52,6 +56,13 @@ def banding(min_percent: int) -> tuple[int, int]:
     return math.ceil(math.log(MISS_CHANCE) / math.log(1 - similarity)), 1
 
 
+def _set_keys(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """One 64-bit key per set, from the sum of its elements' hashes; the sets lie one after the other in ``hashes``."""
+    total = np.concatenate((np.zeros(1, dtype=np.uint64), np.cumsum(mix(hashes), dtype=np.uint64)))
+    ends = np.cumsum(sizes)
+    return mix(total[ends] - total[ends - sizes] + sizes.astype(np.uint64)).view(np.int64)
+
+
 def _fingerprints(shingle_words: int, min_percent: int):
     bins, rows_per_band = banding(min_percent)
 
@@ -60,15 +71,12 @@ def _fingerprints(shingle_words: int, min_percent: int):
             for words in split_words(batch["text"]):
                 hashes, text_of = shingle_sets(words, shingle_words)
                 sizes = np.bincount(text_of, minlength=words.n_texts)
-                total = np.concatenate((np.zeros(1, dtype=np.uint64), np.cumsum(mix(hashes), dtype=np.uint64)))
-                ends = np.cumsum(sizes)
-                keys = mix(total[ends] - total[ends - sizes] + sizes.astype(np.uint64))
                 bands = band_keys(sketch_sets(hashes, text_of, words.n_texts, bins), rows_per_band)
                 offsets = np.arange(words.n_texts + 1, dtype=np.int32) * bands.shape[1]
                 yield pa.RecordBatch.from_arrays([
                     batch["id"].slice(words.first, words.n_texts),
                     pa.array(sizes, pa.int64()),
-                    pa.array(keys.view(np.int64)),
+                    pa.array(_set_keys(hashes, sizes)),
                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(bands.ravel().view(np.int64))),
                 ], ["id", "n_shingles", "set_key", "bands"])
 
@@ -76,16 +84,20 @@ def _fingerprints(shingle_words: int, min_percent: int):
 
 
 def _attach_sets(shingle_words: int):
+    """Adds the shingle set to rows that hold the text of their ``key``; another text under the same id is left out."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for words in split_words(batch["text"]):
                 hashes, text_of = shingle_sets(words, shingle_words)
                 cuts = np.searchsorted(text_of, np.arange(words.n_texts + 1))
-                sets = [hashes[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
                 part = batch.slice(words.first, words.n_texts)
+                own = _set_keys(hashes, np.diff(cuts)) == part["key"].to_numpy()
+                sets = [hashes[cuts[k]: cuts[k + 1]].tobytes() for k in np.flatnonzero(own)]
+                part = part.filter(pa.array(own))
                 yield pa.RecordBatch.from_arrays(
-                    [part["id"], part["cluster"], part["blocks"], pa.array(sets, pa.binary())],
-                    ["id", "cluster", "blocks", "shingles"])
+                    [part["key"], part["cluster"], part["blocks"], pa.array(sets, pa.binary())],
+                    ["key", "cluster", "blocks", "shingles"])
 
     return run
 
@@ -116,14 +128,13 @@ def _find_links(min_percent: int):
     """Links a group's documents whose sets are similar enough: a spanning forest of them, not every pair."""
 
     def run(table: pa.Table) -> pa.Table:
-        ids = table["id"].to_pylist()
-        unique = {i: s for i, s in zip(ids, table["shingles"].to_pylist(), strict=True)}
-        ids, sets = list(unique), [np.frombuffer(s, dtype=np.uint64) for s in unique.values()]
+        unique = dict(zip(table["key"].to_pylist(), table["shingles"].to_pylist(), strict=True))
+        keys, sets = list(unique), [np.frombuffer(s, dtype=np.uint64) for s in unique.values()]
         sizes = np.array([len(s) for s in sets], dtype=np.float64)
         shared = intersections(sets)
         linked = 100 * shared >= min_percent * (sizes[:, None] + sizes[None, :] - shared)
-        src, dst, unseen = [], [], np.ones(len(ids), dtype=bool)
-        for start in range(len(ids)):
+        src, dst, unseen = [], [], np.ones(len(keys), dtype=bool)
+        for start in range(len(keys)):
             if not unseen[start]:
                 continue
             unseen[start] = False
@@ -133,25 +144,53 @@ def _find_links(min_percent: int):
                 near = np.flatnonzero(linked[at] & unseen)
                 unseen[near] = False
                 stack += near.tolist()
-                src += [ids[at]] * len(near)
-                dst += [ids[k] for k in near]
-        kind = table.schema.field("id").type
-        return pa.table({"src": pa.array(src, kind), "dst": pa.array(dst, kind)})
+                src += [keys[at]] * len(near)
+                dst += [keys[k] for k in near]
+        return pa.table({"src": pa.array(src, pa.int64()), "dst": pa.array(dst, pa.int64())})
+
+    return run
+
+
+def rarest(sets: list[np.ndarray], common: np.ndarray, min_percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rarest elements of every set, as (elements, set of each): similar sets share at least one of them.
+
+    Elements are ordered by how often they occur in ``common``, then by value.
+    A set of n elements shares at least m = min_percent% of n with any similar
+    one, so the first shared element is among the first n - m + 1 of both.
+    """
+    sizes = np.array([len(s) for s in sets], dtype=np.int64)
+    elements, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+    known, counts = np.unique(np.append(common, np.uint64(0)), return_counts=True)
+    at = np.minimum(np.searchsorted(known, elements), len(known) - 1)
+    order = np.lexsort((elements, np.where(known[at] == elements, counts[at], 0), owner))
+    place = np.arange(len(elements)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    first = place <= (sizes + -min_percent * sizes // 100)[owner]
+    return elements[order][first], owner[first]
+
+
+def _find_rarest(min_percent: int):
+    def run(table: pa.Table) -> pa.Table:
+        sampled = table["sampled"].to_numpy()
+        sets = [np.frombuffer(s, dtype=np.uint64) for s in table["shingles"].to_pylist()]
+        own = np.flatnonzero(~sampled)
+        sample = [sets[k] for k in np.flatnonzero(sampled)]
+        elements, owner = rarest([sets[k] for k in own], np.concatenate(sample), min_percent)
+        rows = pa.array(own[owner])
+        return pa.table({"key": table["key"].take(rows), "cluster": table["cluster"].take(rows),
+                         "shingle": pa.array(elements.view(np.int64))})
 
     return run
 
 
-def _candidate_clusters(prints: DataFrame) -> DataFrame:
-    """(id, cluster, blocks) of every representative that shares a band with another one."""
-    distinct = prints.where("n_shingles > 0 AND id IS NOT NULL").groupBy("set_key").agg(
-        F.min("id").alias("id"), F.first("bands").alias("bands"))
-    members = distinct.select("id", F.explode("bands").alias("band"))
-    hubs = members.groupBy("band").agg(F.min("id").alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    edges = members.join(hubs, "band").where("id <> hub").select(
-        F.col("id").alias("src"), F.col("hub").alias("dst")).distinct().checkpoint()
-    nodes = edges.select(F.col("src").alias("id")).union(edges.select("dst"))
-    return connected_components(nodes, edges, "id").select(
-        "id", F.col("component_id").alias("cluster"),
+def _clusters(members: DataFrame) -> DataFrame:
+    """(key, cluster, blocks) of every key in ``members`` (key, mark) that shares a mark with another, directly or not."""
+    hubs = members.groupBy("mark").agg(F.min("key").alias("hub"), F.max("key").alias("last")).where(
+        "hub <> last").select("mark", "hub").checkpoint()
+    edges = members.join(hubs, "mark").where("key <> hub").select(
+        F.col("key").alias("src"), F.col("hub").alias("dst")).distinct().checkpoint()
+    nodes = edges.select(F.col("src").alias("key")).union(edges.select("dst"))
+    return connected_components(nodes, edges, "key").select(
+        "key", F.col("component_id").alias("cluster"),
         F.ceil(F.col("component_size") / BLOCK_DOCS).cast("int").alias("blocks")).checkpoint()
 
 
@@ -161,36 +200,56 @@ def _group(rows: DataFrame, *columns: str) -> GroupedData:
 
 
 def _block(n_blocks: str) -> F.Column:
-    return F.pmod(F.xxhash64("id"), F.col(n_blocks)).cast("int")
-
-
-def _verified_links(sets: DataFrame, min_percent: int, id_type: T.DataType) -> DataFrame:
+    return F.pmod(F.xxhash64("key"), F.col(n_blocks)).cast("int")
+
+
+def _each(n: str) -> F.Column:
+    return F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+
+
+def _picks(large: DataFrame, n: int) -> DataFrame:
+    """The sets of up to ``n`` members of each cluster, repeated for every block of it."""
+    picks = F.array(*[F.min_by("key", F.xxhash64("key", F.lit(k))) for k in range(n)])
+    keys = large.groupBy("cluster").agg(picks.alias("keys")).select(F.explode(F.array_distinct("keys")).alias("key"))
+    return large.join(keys, "key").select("key", "cluster", "shingles", _each("blocks").alias("block"))
+
+
+def _links_between_parts(large: DataFrame, parts: DataFrame, min_percent: int) -> DataFrame:
+    """Links between documents of one cluster that lie in different ``parts`` (key, part)."""
+    own = large.select("key", "cluster", "shingles", _block("blocks").alias("block"), F.lit(False).alias("sampled"))
+    rare = _group(own.unionByName(_picks(large, SAMPLE).withColumn("sampled", F.lit(True))), "cluster", "block").applyInArrow(
+        _find_rarest(min_percent), "key long, cluster long, shingle long")
+    marks = rare.select("key", F.xxhash64("cluster", "shingle").alias("mark")).join(parts, "key").checkpoint()
+    open_marks = marks.groupBy("mark").agg(F.min("part").alias("low"), F.max("part").alias("high")).where(
+        "low <> high").select("mark").checkpoint()
+    members = _clusters(marks.join(open_marks, "mark").select("key", "mark")).join(parts, "key").withColumn(
+        "block", _block("blocks")).checkpoint()
+
+    # Everything outside a cluster's largest part meets the whole cluster. The facts of a cluster are repeated for
+    # each of its blocks, so that a large cluster is joined in many tasks.
+    sizes = members.groupBy("cluster", "blocks", "part").agg(F.count(F.lit(1)).alias("n"))
+    facts = sizes.groupBy("cluster", "blocks").agg(
+        F.max_by("part", F.struct("n", "part")).alias("main"),
+        F.ceil((F.sum("n") - F.max("n")) / BLOCK_DOCS).cast("int").alias("rest_blocks"))
+    placed = members.drop("blocks").join(
+        facts.where("rest_blocks > 0").select("*", _each("blocks").alias("block")), ["cluster", "block"])
+    whole = placed.select("key", "cluster", "block", _each("rest_blocks").alias("rest_block"))
+    rest = placed.where("part <> main").select(
+        "key", "cluster", _each("blocks").alias("block"), _block("rest_blocks").alias("rest_block"))
+    pairs = whole.unionByName(rest).distinct().join(large.select("key", "shingles"), "key")
+    return _group(pairs, "cluster", "rest_block", "block").applyInArrow(_find_links(min_percent), "src long, dst long")
+
+
+def _verified_links(sets: DataFrame, min_percent: int) -> DataFrame:
     """Links that join exactly the documents of each cluster which similar pairs connect."""
-    schema = T.StructType([T.StructField("src", id_type), T.StructField("dst", id_type)])
-    find = _find_links(min_percent)
     large = sets.where("blocks > 1")
-    picks = F.array(*[F.min_by("id", F.xxhash64("id", F.lit(k))) for k in range(HUBS)])
-    hubs = large.groupBy("cluster").agg(picks.alias("ids")).select(F.explode(F.array_distinct("ids")).alias("id"))
-    placed = sets.select("id", "cluster", "shingles", _block("blocks").alias("block")).unionByName(
-        large.join(hubs, "id").select(
-            "id", "cluster", "shingles", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")))
-    first = _group(placed, "cluster", "block").applyInArrow(find, schema).checkpoint()
-
-    parts = connected_components(large.select("id"), first, "id")
-    joined = large.select("id", "cluster", "blocks").join(parts, "id").checkpoint()
-    main = joined.groupBy("cluster").agg(
-        F.max_by("component_id", F.struct("component_size", "component_id")).alias("main"))
-    rest = joined.join(main, "cluster").where("component_id <> main").select("id", "cluster")
-    rest_blocks = rest.groupBy("cluster").agg(
-        F.ceil(F.count(F.lit(1)) / BLOCK_DOCS).cast("int").alias("rest_blocks"))
-    of_rest = large.join(rest.select("id"), "id").join(rest_blocks, "cluster").select(
-        "id", "cluster", "shingles", _block("rest_blocks").alias("rest_block"),
-        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
-    of_all = large.join(rest_blocks, "cluster").select(
-        "id", "cluster", "shingles", F.explode(F.sequence(F.lit(0), F.col("rest_blocks") - 1)).alias("rest_block"),
-        _block("blocks").alias("block"))
-    second = _group(of_rest.unionByName(of_all), "cluster", "rest_block", "block").applyInArrow(find, schema)
-    return first.unionByName(second).distinct().checkpoint()
+    placed = sets.select("key", "cluster", "shingles", _block("blocks").alias("block")).unionByName(_picks(large, HUBS))
+    first = _group(placed, "cluster", "block").applyInArrow(_find_links(min_percent), "src long, dst long").checkpoint()
+    if large.isEmpty():
+        return first
+    parts = connected_components(large.select("key"), first, "key").select(
+        "key", F.col("component_id").alias("part")).checkpoint()
+    return first.unionByName(_links_between_parts(large, parts, min_percent)).distinct().checkpoint()
 
 
 def near_duplicate_classes(docs: DataFrame, shingle_words: int = 5, min_percent: int = 80,
@@ -203,8 +262,9 @@ def near_duplicate_classes(docs: DataFrame, shingle_words: int = 5, min_percent:
     ``component_id`` is the smallest id reachable over links. A text with
     fewer words has its whole sequence as its one shingle. Null, empty and
     blank texts have no shingle, link with nothing and are their own class.
-    Rows that repeat an id share its class; a row without id gets the class
-    of its text, or null. Other columns of ``docs`` are not read.
+    Rows that repeat an id are compared each by its own text; a row without
+    id gets the class of its text, or null. Other columns of ``docs`` are not
+    read.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
@@ -212,15 +272,17 @@ def near_duplicate_classes(docs: DataFrame, shingle_words: int = 5, min_percent:
     prints = source.mapInArrow(_fingerprints(shingle_words, min_percent), T.StructType([
         T.StructField("id", id_type), T.StructField("n_shingles", T.LongType()),
         T.StructField("set_key", T.LongType()), T.StructField("bands", T.ArrayType(T.LongType()))])).checkpoint()
-    clusters = _candidate_clusters(prints)
-    sets = source.join(clusters, "id").mapInArrow(_attach_sets(shingle_words), T.StructType([
-        T.StructField("id", id_type), T.StructField("cluster", id_type),
-        T.StructField("blocks", T.IntegerType()), T.StructField("shingles", T.BinaryType())])).checkpoint()
-    links = _verified_links(sets, min_percent, id_type)
-    classes = connected_components(clusters.select("id"), links, "id").select("id", "component_id")
-    texts = prints.where("n_shingles > 0").groupBy("set_key").agg(F.min("id").alias("id"))
-    texts = texts.join(classes, "id", "left").select(
-        "set_key", F.coalesce("component_id", "id").alias("class")).checkpoint()
+    texts = prints.where("n_shingles > 0").groupBy("set_key").agg(
+        F.min("id").alias("id"), F.first("bands").alias("bands")).withColumnRenamed("set_key", "key")
+    clusters = _clusters(texts.where("id IS NOT NULL").select("key", F.explode("bands").alias("mark")))
+    texts = texts.drop("bands")
+    sets = source.join(texts.join(clusters, "key"), "id").mapInArrow(
+        _attach_sets(shingle_words), "key long, cluster long, blocks int, shingles binary").checkpoint()
+    links = _verified_links(sets, min_percent)
+    parts = connected_components(clusters.select("key"), links, "key").select("key", "component_id")
+    texts = texts.join(parts, "key", "left").withColumn("part", F.coalesce("component_id", "key")).checkpoint()
+    names = texts.groupBy("part").agg(F.min("id").alias("class")).checkpoint()
+    classes = texts.join(names, "part").select(F.col("key").alias("set_key"), "class").checkpoint()
     return prints.select("id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set_key")).alias("set_key")).join(
-        texts, "set_key", "left").select(
+        classes, "set_key", "left").select(
         F.col("id").alias(id_col), "n_shingles", F.coalesce("class", "id").alias("component_id"))
