@@ -6,14 +6,17 @@ all phrases in it backwards (see ``phrase_index``). Only words of the benchmark
 can be part of a phrase, so the index holds just the runs of such words that
 are long enough for one. Overlapping occurrences merge into spans.
 
-The benchmark is read in blocks of bounded size. Each block is sent to every
-task and searched in one pass over the documents, which carries on what the
-blocks before it have found; no pair of document and item is ever formed
-unless the item occurs.
+Spark tasks turn the benchmark into blocks of phrases, each from about
+``BLOCK_BYTES`` of text. One block at a time is sent to all tasks and searched
+in one pass over the documents, which carries on what the blocks before it
+have found. Between two passes the documents are written to the shared folder
+and the old block is released, so memory does not grow with the benchmark. No
+pair of document and item is ever formed unless the item occurs.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,37 +27,54 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.llm.phrase_index import PhraseIndex
-from shoplens.llm.words import NON_ALPHANUMERIC, Words, split_words
+from shoplens.llm.words import NON_ALPHANUMERIC, Words, split_words, windows
+from shoplens.plans.storage import ensure_checkpoint_dir
 
 PHRASE_WORDS = 10
-BLOCK_ITEMS = 20_000
-BLOCK_BYTES = 16_000_000
+BLOCK_BYTES = 32_000_000
 
 
 @dataclass
 class Phrases:
-    """The phrases of a block of items: the block's words, and per length the distinct phrases as word numbers."""
+    """The distinct phrases of a block of items.
 
+    ``numbers`` are the words of all items in a row, as places in
+    ``vocabulary`` counted from 1. ``by_length`` has, per length, where each
+    distinct phrase starts, and the items that hold phrase i:
+    ``items[offsets[i]: offsets[i + 1]]``, as places in ``names``.
+    """
+
+    names: list[str | None]
     vocabulary: np.ndarray
-    by_length: dict[int, tuple[np.ndarray, list[list[str]]]]
+    numbers: np.ndarray
+    by_length: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]
 
     @classmethod
-    def of(cls, items: list[tuple[str | None, str]], length: int) -> Phrases:
-        found: dict[int, dict[tuple[int, ...], set[str]]] = {}
-        for words in split_words(pa.array([text for _, text in items], pa.string()), NON_ALPHANUMERIC):
-            for k in range(words.n_texts):
-                item = items[words.first + k][0]
-                own = words.hashes[words.offsets[k]: words.offsets[k + 1]].tolist()
-                size = min(length, len(own))
-                for start in range(len(own) - size + 1 if own else 0):
-                    names = found.setdefault(size, {}).setdefault(tuple(own[start: start + size]), set())
-                    if item is not None:
-                        names.add(item)
-        vocabulary = np.unique(np.array([h for phrases in found.values() for p in phrases for h in p], dtype=np.uint64))
-        return cls(vocabulary, {
-            size: (np.searchsorted(vocabulary, np.array(list(phrases), dtype=np.uint64)) + 1,
-                   [sorted(names) for names in phrases.values()])
-            for size, phrases in found.items()})
+    def of(cls, names: list[str | None], texts: pa.Array, length: int) -> Phrases:
+        hashes, found, n_words = [np.empty(0, dtype=np.uint64)], {}, 0
+        for words in split_words(texts, NON_ALPHANUMERIC):
+            sizes = np.minimum(np.diff(words.offsets), length)
+            for size in np.unique(sizes[sizes > 0]).tolist():
+                keys, at = windows(words, size)
+                own = sizes[words.text_of[at]] == size
+                found.setdefault(size, []).append(
+                    (keys[own], at[own] + n_words, words.text_of[at[own]] + words.first))
+            hashes.append(words.hashes)
+            n_words += len(words.hashes)
+        vocabulary, numbers = np.unique(np.concatenate(hashes), return_inverse=True)
+        by_length = {}
+        for size, parts in found.items():
+            keys, starts, items = (np.concatenate(column) for column in zip(*parts, strict=True))
+            order = np.lexsort((items, keys))
+            _, first = np.unique(keys[order], return_index=True)
+            by_length[size] = (starts[order][first].astype(np.int32), np.append(first, len(order)).astype(np.int32),
+                               items[order].astype(np.int32))
+        return cls(names, vocabulary, (numbers + 1).astype(np.int32), by_length)
+
+    def _possible(self, starts: np.ndarray, size: int, present: np.ndarray) -> np.ndarray:
+        """The phrases all of whose words are ``present``."""
+        absent = np.concatenate(([0], np.cumsum(~present[self.numbers])))
+        return np.flatnonzero(absent[starts + size] == absent[starts])
 
     def search(self, words: Words) -> tuple[np.ndarray, list[set[str]]]:
         """Which words of the shard lie in an occurrence, and the items found in each text."""
@@ -79,14 +99,18 @@ class Phrases:
         inside[begins + lengths] = False
         text[inside] = number[source[inside]] + 1
         index = PhraseIndex(text, len(self.vocabulary))
-        for size, (phrases, names) in self.by_length.items():
-            which, places = index.find(phrases)
+        present = np.zeros(len(self.vocabulary) + 1, dtype=bool)
+        present[text] = True
+        for size, (starts, offsets, holders) in self.by_length.items():
+            possible = self._possible(starts, size, present)
+            which, places = index.find(self.numbers[starts[possible][:, None] + np.arange(size)])
             at = source[places]
             for k in range(size):
                 hit[at + k] = True
-            pairs = np.unique(np.stack([words.text_of[at], which]), axis=1) if len(at) else np.empty((2, 0), dtype=int)
+            pairs = np.unique(np.stack([words.text_of[at], possible[which]]), axis=1)
             for doc, phrase in pairs.T.tolist():
-                items[doc].update(names[phrase])
+                names = (self.names[k] for k in holders[offsets[phrase]: offsets[phrase + 1]])
+                items[doc].update(name for name in names if name is not None)
         return hit, items
 
 
@@ -114,18 +138,18 @@ def _mark(words: Words, spans: pa.Array) -> np.ndarray:
     return hit
 
 
-def benchmark_blocks(items: DataFrame, item_col: str, text_col: str) -> Iterator[list[tuple[str | None, str]]]:
-    """The items with a text, in blocks of at most BLOCK_ITEMS items and about BLOCK_BYTES characters."""
-    block, size = [], 0
-    rows = items.select(F.col(item_col).cast("string"), F.col(text_col).cast("string")).where(F.col(text_col).isNotNull())
-    for item, text in rows.toLocalIterator():
-        block.append((item, text))
-        size += len(text)
-        if len(block) >= BLOCK_ITEMS or size >= BLOCK_BYTES:
-            yield block
-            block, size = [], 0
-    if block:
-        yield block
+def phrase_blocks(items: DataFrame, phrase_words: int, item_col: str, text_col: str) -> DataFrame:
+    """The phrases of the items, one pickled ``Phrases`` per row and partition, each from about BLOCK_BYTES of text."""
+    texts = items.select(F.col(item_col).cast("string").alias("item"), F.col(text_col).cast("string").alias("text")).where(
+        "text <> ''")
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(batches, pa.schema([("item", pa.string()), ("text", pa.string())]))
+        phrases = Phrases.of(table["item"].to_pylist(), table["text"].cast(pa.large_string()), phrase_words)
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(phrases)], pa.binary())], ["phrases"])
+
+    return texts.repartition(1 + size // BLOCK_BYTES).mapInArrow(build, "phrases binary")
 
 
 def find_passages(docs: DataFrame, items: DataFrame, phrase_words: int = PHRASE_WORDS, text_col: str = "text",
@@ -141,6 +165,7 @@ def find_passages(docs: DataFrame, items: DataFrame, phrase_words: int = PHRASE_
     words, on either side; an item without id marks words but has no name to
     list. Columns of ``docs`` with the added names are replaced.
     """
+    ensure_checkpoint_dir(docs.sparkSession)
     added = {"n_words": T.LongType(), "n_hit": T.LongType(), "hit_spans": T.ArrayType(T.IntegerType()),
              "found_items": T.ArrayType(T.StringType())}
     out = docs.drop(*(set(added) - {text_col}))
@@ -169,12 +194,16 @@ def find_passages(docs: DataFrame, items: DataFrame, phrase_words: int = PHRASE_
 
         return run
 
-    searched = False
-    for block in benchmark_blocks(items, item_col, item_text_col):
-        out = out.mapInArrow(searching(context.broadcast(Phrases.of(block, phrase_words))), schema)
-        searched = True
-    if not searched:
-        out = out.mapInArrow(searching(context.broadcast(Phrases.of([], phrase_words))), schema)
+    block = None
+    for row in phrase_blocks(items, phrase_words, item_col, item_text_col).toLocalIterator():
+        if block is not None:
+            out = out.checkpoint()
+            block.unpersist()
+        block = context.broadcast(pickle.loads(row.phrases))
+        out = out.mapInArrow(searching(block), schema)
+    if block is None:
+        nothing = Phrases.of([], pa.array([], pa.string()), phrase_words)
+        out = out.mapInArrow(searching(context.broadcast(nothing)), schema)
     return out
 
 

@@ -242,8 +242,8 @@ def test_benchmark_passages(spark, docs, empty, monkeypatch):
     items = [("b", PASSAGE), ("a", PASSAGE), ("c", None), ("d", "tag tag"), (None, "w5 w6 w7 w8 w9 w10 w11 w12 w13 w14"), ("e", "")]
     items = spark.createDataFrame(items, "item_id string, text string")
     results = []
-    for block in (20_000, 1):  # all items at once, and one pass for each
-        monkeypatch.setattr(decontamination, "BLOCK_ITEMS", block)
+    for block in (1_000_000, 60):  # all items at once, and a few in each of several passes
+        monkeypatch.setattr(decontamination, "BLOCK_BYTES", block)
         found = decontamination.find_passages(docs, items)
         text = decontamination.without_spans(F.col("text"), F.col("hit_spans"))
         results.append({r.doc_id: r for r in found.withColumn("rest", text).collect()})
@@ -259,6 +259,31 @@ def test_benchmark_passages(spark, docs, empty, monkeypatch):
     assert decontamination.find_passages(empty, items).count() == 0
 
 
+def test_benchmark_phrases_match_a_plain_search(spark):
+    # Made-up texts of few distinct words, so that phrases repeat within and between items and documents.
+    rng = np.random.default_rng(11)
+    texts = [" ".join(rng.choice(["red", "Blue", "é", "42"], n)) for n in rng.integers(0, 60, 120)]
+    names = [None if k % 9 == 4 else f"i{k % 30}" for k in range(40)]
+    items = [(name, " - ".join(rng.choice(["red", "blue", "é", "42"], n)))
+             for name, n in zip(names, rng.integers(0, 14, 40), strict=True)]
+
+    def cut(text):
+        return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.translate(SMALL))
+
+    phrases = [(name, tuple(own[k: k + 6])) for name, text in items if (own := cut(text))
+               for k in range(max(1, len(own) - 5))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = decontamination.find_passages(docs, spark.createDataFrame(items, "item_id string, text string"), 6)
+    for r in found.collect():
+        own, hit, names = cut(texts[r.doc_id]), set(), set()
+        for name, phrase in phrases:
+            for k in range(len(own) - len(phrase) + 1):
+                if tuple(own[k: k + len(phrase)]) == phrase:
+                    hit |= set(range(k, k + len(phrase)))
+                    names |= {name} - {None}
+        assert (r.n_words, r.n_hit, r.found_items) == (len(own), len(hit), sorted(names))
+
+
 def test_katz_probabilities_sum_to_one_and_beat_unigrams(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet")
     held_out = F.col("doc_id") % 5 == 0
