@@ -53,3 +53,14 @@ def test_recommendations_are_ranked_per_user(spark, data_dir):
         assert len({r.product_id for r in recs}) == len(recs) <= 5
         scores = [r.score for r in recs]
         assert scores == sorted(scores, reverse=True)
+
+
+def test_candidates_are_own_products_and_the_best_of_their_categories(spark):
+    feedback = spark.createDataFrame(
+        [(1, 10, 1.0), (1, 20, 1.0), (2, 11, 9.0), (2, 12, 3.0), (3, 11, 1.0), (3, 13, 3.0), (4, 30, 1.0)],
+        "user_id long, product_id long, strength double")
+    categories = spark.createDataFrame(
+        [(10, 1), (11, 1), (12, 1), (13, 1), (20, 2), (30, 3), (99, 1)], "product_id long, category_id long")
+    got = {(r.user_id, r.product_id) for r in models.candidate_products(feedback, categories, 2).collect()}
+    # Products 11 and 12 lead category 1; 12 and 13 tie, and the smaller id wins.
+    assert got == {(1, 10), (1, 11), (1, 12), (1, 20), (2, 11), (2, 12), (3, 11), (3, 12), (3, 13), (4, 30)}
