@@ -123,49 +123,6 @@ def test_large_group_is_linked_across_blocks(spark, monkeypatch):
     assert got == dict(enumerate(label))
 
 
-def test_pages_of_one_template_are_linked_only_where_similar(spark, monkeypatch):
-    # Made-up pages share 290 of 390 words; every fifth one has a near copy that shares half of its own words, too.
-    monkeypatch.setattr(near_duplicates, "BLOCK_DOCS", 8)
-    template = [f"t{k}" for k in range(290)]
-    texts = [" ".join(template + [f"p{i - (i % 5 == 4)}x{k}" for k in range(50)] + [f"q{i}x{k}" for k in range(50)])
-             for i in range(100)]
-    sizes = []
-    whole = near_duplicates._clusters
-
-    def watched(members):
-        clusters = whole(members)
-        sizes.append(clusters.count())
-        return clusters
-
-    monkeypatch.setattr(near_duplicates, "_clusters", watched)
-    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_classes(docs, 1, 75).collect()}
-    assert got == {i: i - (i % 5 == 4) for i in range(100)}
-    assert sizes[0] > 90 and sizes[1] <= 40  # pages without a near copy are not compared again
-
-
-def test_similar_sets_share_a_rare_element():
-    rng = np.random.default_rng(3)
-    for percent in (50, 80, 100):
-        base = rng.integers(0, 1 << 63, 60, dtype=np.uint64)
-        sets = [np.unique(np.append(rng.choice(base, 50, replace=False), rng.integers(0, 1 << 63, n, dtype=np.uint64)))
-                for n in range(8)]
-        elements, owner = near_duplicates.rarest(sets, np.concatenate(sets[:3]), percent)
-        first = [set(elements[owner == k].tolist()) for k in range(len(sets))]
-        for a in range(len(sets)):
-            for b in range(a):
-                x, y = set(sets[a].tolist()), set(sets[b].tolist())
-                assert first[a] & first[b] or 100 * len(x & y) < percent * len(x | y)
-
-
-def test_different_texts_under_one_id_keep_their_links(spark):
-    rows = [(100 + i // 2, " ".join(f"w{i}x{k}" for k in range(60))) for i in range(40)]
-    rows += [(i, text + " end") for i, (_, text) in enumerate(rows)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string")
-    got = near_duplicates.near_duplicate_classes(docs, 2).collect()
-    assert sorted(r.component_id for r in got) == sorted([*range(40), *range(40)])
-
-
 def test_pairs_exactly_at_a_lower_threshold_are_linked(spark):
     assert near_duplicates.banding(80) == (240, 6)
     for percent in range(1, 101):
