@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
 import pytest
 
 from shoplens.operators import models, quality
@@ -64,3 +65,30 @@ def test_candidates_are_own_products_and_the_best_of_their_categories(spark):
     got = {(r.user_id, r.product_id) for r in models.candidate_products(feedback, categories, 2).collect()}
     # Products 11 and 12 lead category 1; 12 and 13 tie, and the smaller id wins.
     assert got == {(1, 10), (1, 11), (1, 12), (1, 20), (2, 11), (2, 12), (3, 11), (3, 12), (3, 13), (4, 30)}
+
+
+def test_best_candidates_are_those_of_scoring_every_pair(spark, monkeypatch):
+    monkeypatch.setattr(models, "USERS_AT_ONCE", 3)
+    feedback = spark.createDataFrame([(u, p, float(1 + (u * p) % 5)) for u in range(12) for p in range(40) if (u + p) % 7 == 0],
+                                     "user_id long, product_id long, strength double")
+    categories = spark.createDataFrame([(p, p % 4 if p < 38 else None) for p in range(40)], "product_id long, category_id long")
+    taste = {u: [float(u % 3), 1.0] for u in range(12)}
+    trait = {p: [float(p % 6), float(p % 5)] for p in range(40)}
+    tastes = spark.createDataFrame(list(taste.items()), "user_id long, _taste array<float>")
+    traits = spark.createDataFrame(list(trait.items()), "product_id long, _traits array<float>")
+    expected = []
+    pairs = [tuple(r) for r in models.candidate_products(feedback, categories, 3).collect()]
+    assert len(set(pairs)) == len(pairs)
+    for user in taste:
+        scored = sorted((-sum(a * b for a, b in zip(taste[user], trait[p], strict=True)), p) for u, p in pairs if u == user)
+        expected += [(user, p, -s, k + 1) for k, (s, p) in enumerate(scored[:4])]
+    got = models.best_candidates(feedback, categories, tastes, traits, 2, 4, 3).select("user_id", "product_id", "score", "rank")
+    assert sorted(tuple(r) for r in got.collect()) == sorted(expected)
+
+
+def test_only_the_best_of_a_category_leave_its_shelf():
+    users = pa.table({"user_id": [1, 2], "_taste": [[1.0], [2.0]]})
+    shelf = pa.table({"product_id": list(range(50)), "_traits": [[float(k)] for k in range(50)]})
+    assert models._score_shelf(users, shelf, 2).to_pydict() == {
+        "user_id": [1, 1, 2, 2], "product_id": [49, 48, 49, 48], "score": [49.0, 48.0, 98.0, 96.0]}
+    assert models._score_shelf(users, shelf.slice(0, 0), 2).num_rows == models._score_shelf(users.slice(0, 0), shelf, 2).num_rows == 0
