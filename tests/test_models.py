@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pyarrow as pa
@@ -92,3 +93,21 @@ def test_only_the_best_of_a_category_leave_its_shelf():
     assert models._score_shelf(users, shelf, 2).to_pydict() == {
         "user_id": [1, 1, 2, 2], "product_id": [49, 48, 49, 48], "score": [49.0, 48.0, 98.0, 96.0]}
     assert models._score_shelf(users, shelf.slice(0, 0), 2).num_rows == models._score_shelf(users.slice(0, 0), shelf, 2).num_rows == 0
+
+
+def test_session_features_are_built_once_from_the_first_minutes(spark):
+    def event(session, minute, kind, product, price):
+        return session, dt.datetime(2020, 1, 4, 10, minute), kind, product, product % 2, price
+
+    rows = [event("a", 0, "view", 1, 2.0), event("a", 1, "view", 3, 4.0), event("a", 2, "cart", 3, 4.0), event("a", 9, "view", 4, 9.0),
+            event("a", 10, "purchase", 3, 4.0), event("b", 0, "view", 2, 1.0), event("b", 3, "purchase", 2, 1.0), event("c", 0, "cart", 5, 1.0)]
+    rows += [event(f"s{k}", 0, "view", k, 1.0 + k) for k in range(40)] + [event(f"s{k}", 20, "purchase", k, 1.0) for k in range(0, 40, 3)]
+    log = spark.createDataFrame(rows, "user_session string, event_time timestamp_ntz, event_type string, product_id long, category_id long, "
+                                      "price double")
+    scored, _ = models.purchase_propensity(log)
+    got = {r.user_session: tuple(r)[1:11] for r in scored.collect()}
+    assert got["a"] == (2.0, 1.0, 0.0, 2.0, 1.0, 3.0, 4.0, 10.0, 1.0, 1)
+    assert got["c"] == (0.0, 1.0, 0.0, 1.0, 1.0, 0.0, 0.0, 10.0, 1.0, 0)
+    assert len(got) == 42 and "b" not in got
+    # The result reads the saved features, not the log again.
+    assert scored.inputFiles() and all("session-features" in file for file in scored.inputFiles())
