@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shoplens.functions.expressions import computed_once, iso_parts_time
+
 FEED_SCHEMA = T.StructType([
     T.StructField("feed_partition", T.IntegerType(), False),
     T.StructField("feed_offset", T.LongType(), False),
@@ -50,8 +52,7 @@ def _epoch() -> Column:
 
 
 def _iso_time(text: Column) -> Column:
-    parts = [F.regexp_extract(text, _ISO_TEXT, i).cast("int") for i in range(1, 7)]
-    return F.when(text.rlike(_ISO_TEXT), F.try_make_timestamp_ntz(*parts))
+    return F.when(text.rlike(_ISO_TEXT), iso_parts_time(text))
 
 
 def parse_feed(messages: DataFrame) -> DataFrame:
@@ -63,11 +64,12 @@ def parse_feed(messages: DataFrame) -> DataFrame:
     a number, a numeric string, null or absent. ``user_session`` falls back
     to the message key. Identical payload texts share ``event_key``.
     """
-    v = F.try_parse_json(F.col("payload"))
-    with_v = messages.withColumn("_v", v)
     vv = F.col("_v")
-    k = {name: _kind(vv, name) for name in ("event_time", "event_type", "product_id", "category_id", "user_id",
-                                            "price", "user_session", "category_code", "brand")}
+    names = ("event_time", "event_type", "product_id", "category_id", "user_id",
+             "price", "user_session", "category_code", "brand")
+    parsed = computed_once(computed_once(messages, _v=F.try_parse_json("payload")),
+                           **{f"_{name}_kind": _kind(vv, name) for name in names})
+    k = {name: F.col(f"_{name}_kind") for name in names}
     iso = _iso_time(_field(vv, "event_time", "string"))
     millis = _field(vv, "event_time", "bigint")
     event_time = (
@@ -80,6 +82,8 @@ def parse_feed(messages: DataFrame) -> DataFrame:
         F.when(_is_number(k["price"]), _field(vv, "price", "decimal(18,2)"))
         .when((k["price"] == "STRING") & price_text.rlike(_NUMERIC_TEXT), price_text.try_cast("decimal(18,2)"))
     )
+    typed = computed_once(parsed, _time=event_time, _type=event_type, _price=price)
+    event_time, event_type, price = F.col("_time"), F.col("_type"), F.col("_price")
     price_ok = k["price"].isNull() | (k["price"] == "VOID") | price.isNotNull()
 
     def text(name: str) -> Column:
@@ -95,11 +99,11 @@ def parse_feed(messages: DataFrame) -> DataFrame:
         .when(~F.coalesce(_is_int(k["user_id"]), F.lit(False)), F.lit("user_id"))
         .when(~price_ok, F.lit("price"))
     )
-    return with_v.select(
+    return computed_once(typed, event_key=F.sha2(F.col("payload"), 256), reason=reason).select(
         *[c for c in messages.columns],
-        F.sha2(F.col("payload"), 256).alias("event_key"),
-        reason.isNull().alias("valid"),
-        reason.alias("reason"),
+        "event_key",
+        F.col("reason").isNull().alias("valid"),
+        "reason",
         event_time.alias("event_time"),
         event_type.alias("event_type"),
         _field(vv, "product_id", "bigint").alias("product_id"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shoplens.plans import jobs
 from shoplens.plans.storage import workspace_root
 from shoplens.sources import exports
-from shoplens.sources.feed import FEED_SCHEMA
+from shoplens.sources.feed import FEED_SCHEMA, parse_feed
 from shoplens.streaming import feed_jobs as fj
 from shoplens.streaming import jobs as stream_jobs
 
@@ -77,3 +77,12 @@ def test_table_builds_can_be_repeated(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.001")
     counts = [jobs.build_segmented_events(spark, data_dir, root).count() for _ in range(2)]
     assert counts[0] == counts[1] > 0
+
+
+def test_each_line_and_message_is_parsed_once(spark):
+    lines = exports.classify_lines(spark.createDataFrame([line(1, "x")], exports.LINE_SCHEMA)).filter("kind = 'valid'")
+    messages = parse_feed(spark.createDataFrame([message(1, 5, 7)], FEED_SCHEMA)).filter("valid")
+    for rows, parser in ((lines, "from_csv"), (messages, "parse_json")):
+        plan = rows._jdf.queryExecution().optimizedPlan().toString().lower().replace("parsejson", "parse_json").replace("csvtostructs", "from_csv")
+        assert plan.count(parser) == 1
+        assert rows.select("user_id", "event_time").collect() == [(7, dt.datetime(2020, 1, 5, 10))]
