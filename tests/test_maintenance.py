@@ -8,7 +8,8 @@ import uuid
 
 from frames import diff, duck_rows, duckdb_for, rows_of, spark_rows
 
-from shoplens.plans import jobs, maintenance
+from shoplens.operators import quality
+from shoplens.plans import jobs, maintenance, pipeline
 from shoplens.plans.storage import workspace_root
 from shoplens.reference_sql import reference_sql
 from shoplens.sources.events import LOG_SCHEMA, read_shop_events
@@ -130,3 +131,20 @@ def test_a_refresh_stopped_before_its_watermark_reruns_to_the_same_table(spark,
     ref_cols, ref_rows = duck_rows(duckdb_for(data_dir), reference_sql("build_clean_events"))
     assert cols == ref_cols
     assert diff(rows_of(rows), rows_of(ref_rows)) == ""
+
+
+def test_member_table_is_copied_without_another_shuffle(spark, data_root, monkeypatch):
+    shuffles, write = {}, pipeline.write_partitioned
+
+    def counted(df, path, *args, **options):
+        before = df if options.get("gathered") else df.hint("rebalance", "event_date")
+        shuffles[os.path.basename(path)] = before._jdf.queryExecution().executedPlan().toString().count("Exchange")
+        write(df, path, *args, **options)
+
+    monkeypatch.setattr(pipeline, "write_partitioned", counted)
+    raw = read_shop_events(spark, os.path.join(data_root, "odd"))
+    built = pipeline.build_tables(spark, raw, fresh_folder(spark, "member-copy"))
+    assert shuffles["member_events"] == 0 < shuffles["segmented_events"]
+    expected = quality.repeat_buyer_events(built.clean)
+    assert built.members.count() == expected.count() == built.seg.count() > 0
+    assert built.members.exceptAll(expected).count() == 0
