@@ -35,11 +35,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
         F.first("component_id").alias("component_id"), F.count(F.lit(1)).alias("copies"))
     members = keyed.select("row_key", "doc_id").distinct().join(classes, "row_key").checkpoint()
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))
-    kept = members.groupBy("component_id").agg(first.alias("first")).select("first.row_key")
-    dropped = members.join(kept, "row_key", "left_anti").select("row_key")
-    repeated = members.where("copies > 1").join(kept, "row_key", "left_semi").select("row_key")
-    single = keyed.join(dropped.union(repeated), "row_key", "left_anti")
-    return single.unionByName(keyed.join(repeated, "row_key", "left_semi").dropDuplicates(["row_key"])).select(*docs.columns)
+    kept = members.groupBy("component_id").agg(first.alias("first")).select("first.row_key", F.lit(True).alias("kept"))
+    # Most texts are the only row of their key and stay; the others are few, so the texts need no shuffle.
+    special = members.join(kept, "row_key", "left").where("kept IS NULL OR copies > 1").select("row_key", "kept").checkpoint()
+    single = keyed.join(special, "row_key", "left_anti")
+    repeated = keyed.join(special.where("kept"), "row_key", "left_semi").dropDuplicates(["row_key"])
+    return single.unionByName(repeated).select(*docs.columns)
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -144,3 +144,11 @@ def test_pairs_of_baskets_that_share_many_products(spark):
     got = frequent_pairs(spark.createDataFrame(rows, "user_session string, product_id long")).collect()
     assert len(got) == 153
     assert {(r.pair_baskets, r.support, r.lift) for r in got} == {(12, 1.0, 1.0)}
+
+
+def test_edges_that_are_stars_take_no_round(spark, monkeypatch):
+    monkeypatch.setattr(graph, "_large_star", lambda e: pytest.fail("a round over finished stars"))
+    edge_df = spark.createDataFrame([(3, 1), (1, 5), (5, 1), (4, 4), (2, 9)], "src long, dst long")
+    node_df = spark.createDataFrame([(k,) for k in (1, 2, 3, 4, 5, 9)], "id long")
+    got = {r.id: (r.component_id, r.component_size) for r in graph.connected_components(node_df, edge_df).collect()}
+    assert got == {1: (1, 3), 3: (1, 3), 5: (1, 3), 4: (4, 1), 2: (2, 2), 9: (2, 2)}
