@@ -7,6 +7,7 @@ import os
 import uuid
 
 from frames import diff, duck_rows, duckdb_for, rows_of, spark_rows
+from pyspark.sql import functions as F
 
 from shoplens.operators import quality
 from shoplens.plans import jobs, maintenance, pipeline
@@ -17,6 +18,18 @@ from shoplens.sources.events import LOG_SCHEMA, read_shop_events
 CUT = dt.datetime(2020, 1, 15)
 
 
+def counting(df):
+    """``df`` and an accumulator of the rows that have been computed of it."""
+    seen = df.sparkSession.sparkContext.accumulator(0)
+
+    def passed(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    return df.mapInArrow(passed, df.schema), seen
+
+
 def fresh_folder(spark, name: str) -> str:
     return f"{workspace_root(spark)}/tests/{name}-{uuid.uuid4().hex[:8]}"
 
@@ -148,3 +161,30 @@ def test_member_table_is_copied_without_another_shuffle(spark, data_root, monkey
     expected = quality.repeat_buyer_events(built.clean)
     assert built.members.count() == expected.count() == built.seg.count() > 0
     assert built.members.exceptAll(expected).count() == 0
+
+
+def test_clean_events_are_read_once_for_the_tiers_and_once_for_the_members(spark, data_root, monkeypatch):
+    save, reads = pipeline.save_and_reload, {}
+
+    def counted(spark, df, path, *args, **options):
+        saved = save(spark, df, path, *args, **options)
+        if not path.endswith("clean_events"):
+            return saved
+        reads["rows"] = saved.count()
+        saved, reads["seen"] = counting(saved)
+        return saved
+
+    monkeypatch.setattr(pipeline, "save_and_reload", counted)
+    raw = read_shop_events(spark, os.path.join(data_root, "odd"))
+    pipeline.build_tables(spark, raw, fresh_folder(spark, "clean-reads"))
+    assert reads["seen"].value == 2 * reads["rows"] > 0
+
+
+def test_purchases_counted_before_choose_the_same_members(spark):
+    # Made-up rows: user 1 has one purchase twice, user 2 a single one, user 3 none, and one buyer is missing.
+    clean = spark.createDataFrame([(1, "purchase"), (1, "purchase"), (1, "view"), (2, "purchase"), (2, "view"), (3, "view"),
+                                   (None, "purchase"), (None, "purchase")], "user_id long, event_type string")
+    counted = clean.groupBy("user_id").agg(F.count_if(F.col("event_type") == "purchase").alias("frequency"))
+    for least in (0, 1, 2, 3):
+        expected = sorted(map(tuple, quality.repeat_buyer_events(clean, least).collect()))
+        assert sorted(map(tuple, quality.repeat_buyer_events(clean, least, counted).collect())) == expected
