upsert_customer_profiles: compute each run's profiles and merge once

Symptom: two runs over the log scanned it fifteen times, as the profiles of the second run were built again to find emptied buckets and every event was read for its latest time.
Evidence: at ten times sf0.1 the job read 47,943,009 rows for a log of 3,191,254 and shuffled 482 MB, most of it in stages that ran twice alike.
Fix: the merge, one row per member, is saved before it is used, and the latest event time comes with the tiers, so only purchases are read again.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1173 -> 681 s, shuffle 4.66 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 6.78 -> 3.54 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 411 -> 261 MB; at 6 GB of input CPU 3995 -> 1610 s, shuffle 28.18 -> 8.86 GB, spill 0.13 -> 0.00 GB, read 40.60 -> 21.23 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 2821 -> 1041 MB; with hot keys, at 1 GB of input CPU 1208 -> 673 s, shuffle 4.83 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 6.74 -> 3.53 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 411 -> 260 MB.

@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from shoplens.operators import orders, quality
 from shoplens.operators.segmentation import SCORE_COLUMNS
 from shoplens.plans import pipeline
-from shoplens.plans.storage import empty_partitions, path_exists, write_partitioned
+from shoplens.plans.storage import empty_partitions, ensure_checkpoint_dir, path_exists, write_partitioned
 
 _STATE_SCHEMA = T.StructType([T.StructField("loaded_before", T.TimestampNTZType(), False)])
 _BROKEN_SCHEMA = "user_session string, found_before bigint"
@@ -139,15 +139,19 @@ PROFILE_BUCKETS = 64
 
 
 def customer_profiles(raw: DataFrame) -> DataFrame:
-    """One profile per member: tier, weighted score, order totals and latest event time."""
+    """One profile per member: tier, weighted score, order totals and latest event time.
+
+    The tiers bring the time of each member's last event, so only purchases
+    are read again, for the orders.
+    """
     tiering = pipeline.tier_events(raw)
-    seg = tiering.seg
-    metrics = orders.customer_order_metrics(orders.session_orders(seg)).select(
+    metrics = orders.customer_order_metrics(orders.session_orders(tiering.seg)).select(
         "user_id", "total_orders", "total_revenue", "last_purchase_date"
     )
-    latest = seg.groupBy("user_id").agg(F.max("event_time").alias("last_event_time"))
-    tiers = tiering.tiers.select("user_id", *[c for c in SCORE_COLUMNS if c in ("weighted_score", "user_segment")])
-    return tiers.join(metrics, "user_id", "left").join(latest, "user_id", "left").select(*PROFILE_COLUMNS)
+    # Events without a user are tiered together but are nobody's activity.
+    latest = F.when(F.col("user_id").isNotNull(), F.col("last_event_time")).alias("last_event_time")
+    tiers = tiering.tiers.select("user_id", *[c for c in SCORE_COLUMNS if c in ("weighted_score", "user_segment")], latest)
+    return tiers.join(metrics, "user_id", "left").select(*PROFILE_COLUMNS)
 
 
 def _bucket(buckets: int) -> F.Column:
@@ -161,9 +165,10 @@ def upsert_profiles(spark: SparkSession, profiles: DataFrame, folder: str, run_f
     Changed members are updated (``updated_in_run`` = ``run``), new members
     inserted and former members deleted; a member whose values are all equal
     keeps its row as it was. The merge is a full outer join of the table and
-    the new profiles; only hash buckets with at least one change are
-    rewritten, so repeating a run rewrites nothing.
+    the new profiles, saved once for the steps that follow; only hash buckets
+    with at least one change are rewritten, so repeating a run rewrites nothing.
     """
+    ensure_checkpoint_dir(spark)
     table = f"{folder}/profiles"
     incoming = profiles.select(*PROFILE_COLUMNS, _bucket(buckets).alias("bucket"))
     # A first build that stopped half way has no success marker and is done again.
@@ -186,7 +191,7 @@ def upsert_profiles(spark: SparkSession, profiles: DataFrame, folder: str, run_f
         F.when(kept, F.col("updated_in_run")).otherwise(F.lit(run)).alias("updated_in_run"),
         arriving.alias("_arriving"),
         (~kept).alias("_changed"),
-    )
+    ).checkpoint()
     changed_buckets = merged.filter("_changed").select("bucket").distinct()
     rebuilt = merged.join(changed_buckets, "bucket", "left_semi").filter("_arriving").select(
         *PROFILE_COLUMNS, "updated_in_run", "bucket"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import decimal
 import os
 import uuid
 
@@ -108,6 +109,29 @@ def test_repeating_a_profile_run_rewrites_nothing(spark, data_root):
     assert {r.updated_in_run for r in again.collect()} == {1}
 
 
+def test_profiles_to_merge_are_computed_once(spark, data_root):
+    raw = read_shop_events(spark, os.path.join(data_root, "odd"))
+    folder = fresh_folder(spark, "profiles-once")
+    profiles = maintenance.customer_profiles(raw).checkpoint()
+    maintenance.upsert_profiles(spark, profiles.where("user_id % 3 > 0"), folder, f"{folder}/r1", 1)
+    incoming, seen = counting(profiles)
+    out = maintenance.upsert_profiles(spark, incoming, folder, f"{folder}/r2", 2)
+    assert seen.value == profiles.count() == out.count()
+
+
+def test_profiles_of_missing_users_and_repeated_rows(spark):
+    # Made-up rows: user 1 buys in two orders, one of them with its row twice, and looks around later; the other
+    # purchases name no user, and user 2 buys only once.
+    t = dt.datetime
+    bought = [(t(2020, 1, 1, 10), "purchase", 1, "a"), (t(2020, 1, 1, 10), "purchase", 1, "a"),
+              (t(2020, 1, 3, 9), "purchase", 1, "b"), (t(2020, 1, 4, 8, 30), "view", 1, "c"),
+              (t(2020, 1, 5), "purchase", None, "d"), (t(2020, 1, 6), "purchase", None, "d"), (t(2020, 1, 7), "purchase", 2, "e")]
+    raw = spark.createDataFrame([(at, kind, 1, 1, None, None, decimal.Decimal(5), user, session, at)
+                                 for at, kind, user, session in bought], LOG_SCHEMA)
+    got = {r.user_id: tuple(r)[3:] for r in maintenance.customer_profiles(raw).collect()}
+    assert got == {1: (2, 15, dt.date(2020, 1, 3), t(2020, 1, 4, 8, 30)), None: (None, None, None, None)}
+
+
 def test_former_members_are_deleted_even_from_emptied_buckets(spark):
     # Made-up profiles: user 1 leaves, user 2 changes tier, user 3 arrives;
     # with one bucket per user id the bucket of user 1 is emptied.
